@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 from ledgerline.functions.cleaning import (
-    DATE_SHAPES,
+    ANY_DATE_SHAPE,
     DEFAULT_DECIMAL,
     YMD_SLASH,
     clean_date_text,
@@ -46,10 +46,7 @@ def decimal_shape(c: Column, s: Column | None = None) -> Column:
 
 def date_shape(c: Column, d: Column | None = None) -> Column:
     d = date_chars(c) if d is None else d
-    shape = F.lit(False)
-    for pattern in DATE_SHAPES:
-        shape = shape | d.rlike(pattern)
-    return is_present(c) & F.coalesce(shape, F.lit(False))
+    return is_present(c) & F.coalesce(d.rlike(ANY_DATE_SHAPE), F.lit(False))
 
 
 def stripped(c: Column, tag: str) -> Column:

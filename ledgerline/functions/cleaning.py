@@ -19,13 +19,18 @@ YMD_SLASH = r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$"
 DMY_DASH = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"
 DMY_SLASH = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 DATE_SHAPES = (YMD_DASH, YMD_SLASH, DMY_DASH, DMY_SLASH)
+# The four shapes as one alternation, so a value is scanned once.
+ANY_DATE_SHAPE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2}|[0-9]{2}-[0-9]{2}-[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})$"
 DATE_FORMATS = ((YMD_DASH, "yyyy-MM-dd"), (DMY_DASH, "dd-MM-yyyy"), (DMY_SLASH, "dd/MM/yyyy"))
 
 
 def clean_integer_text(s: Column) -> Column:
-    """32-bit integer from already stripped text: one trailing '.0' dropped, else NULL."""
-    t = F.regexp_replace(s, r"\.0$", "")
-    return F.when(t.rlike(r"^-?[0-9]+$"), t.try_cast("int"))
+    """32-bit integer from already stripped text: one trailing '.0' dropped, else NULL.
+
+    ``try_cast`` to int accepts only an optional sign and digits (no point,
+    no exponent) and gives NULL out of range, whatever the session's ANSI setting.
+    """
+    return F.regexp_replace(s, r"\.0$", "").try_cast("int")
 
 
 def clean_integer(c: Column) -> Column:
@@ -34,8 +39,13 @@ def clean_integer(c: Column) -> Column:
 
 
 def clean_decimal_text(s: Column, decimal_type: str = DEFAULT_DECIMAL) -> Column:
-    """Signed decimal from stripped text ('.5' and '5.' read), rounded half up to the scale."""
-    return F.when(s.rlike(r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$"), s.try_cast(decimal_type))
+    """Signed decimal from stripped text ('.5' and '5.' read), rounded half up to the scale.
+
+    The text holds only digits, '.' and '-', and ``try_cast`` reads exactly the
+    forms -?digits[.digits] (either side of the point may be empty, not both),
+    giving NULL for anything else or beyond the type's range.
+    """
+    return s.try_cast(decimal_type)
 
 
 def clean_decimal(c: Column, decimal_type: str = DEFAULT_DECIMAL) -> Column:

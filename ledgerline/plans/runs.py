@@ -52,22 +52,32 @@ def _run_log(wh: Warehouse) -> DataFrame | None:
     return wh.read("runs")
 
 
-def next_run_id(wh: Warehouse) -> int:
+def run_log_state(wh: Warehouse) -> tuple[int, bool]:
+    """(next run id, whether the latest logged run finished), from one read of the log.
+
+    A run logs 'started' first and its last stage when it ends or stops, so a
+    run that crashed part way shows only 'started' and counts as unfinished.
+    """
     log = _run_log(wh)
     if log is None:
-        return 1
-    top = log.agg(F.max("run_id")).first()[0]
-    return 1 if top is None else int(top) + 1
+        return 1, True
+    row = log.agg(
+        F.max("run_id").alias("top"),
+        F.max_by("run_id", "logged_at").alias("latest"),
+    ).first()
+    if row["top"] is None:
+        return 1, True
+    done = log.where((F.col("run_id") == row["latest"]) & F.col("stage").isin(*FINISHED)).limit(1).count() > 0
+    return int(row["top"]) + 1, done
+
+
+def next_run_id(wh: Warehouse) -> int:
+    return run_log_state(wh)[0]
 
 
 def previous_run_finished(wh: Warehouse) -> bool:
     """True when the latest logged run completed (or had nothing to do)."""
-    log = _run_log(wh)
-    if log is None:
-        return True
-    latest = log.agg(F.max_by("run_id", "logged_at")).first()[0]
-    stages = {r["stage"] for r in log.where(F.col("run_id") == latest).select("stage").distinct().collect()}
-    return bool(stages & set(FINISHED))
+    return run_log_state(wh)[1]
 
 
 def load_bronze(wh: Warehouse, feed: DataFrame, run_id: int, result: RunResult) -> None:
@@ -114,8 +124,8 @@ def refresh(
     """Load one batch through all layers; ``stop_after`` names the last stage to run."""
     if stop_after is not None and stop_after not in STAGES:
         raise ValueError(f"unknown stage {stop_after!r}")
-    run_id = next_run_id(wh) if run_id is None else run_id
-    finished_before = previous_run_finished(wh)
+    next_id, finished_before = run_log_state(wh)
+    run_id = next_id if run_id is None else run_id
     result = RunResult(run_id)
     _log(wh, run_id, label, "started", None)
 
@@ -125,25 +135,25 @@ def refresh(
         result.stage_reached = "skipped"
         _log(wh, run_id, label, "skipped", 0)
         return result
-    _log(wh, run_id, label, "bronze", result.new_rows)
     result.stage_reached = "bronze"
     if stop_after == "bronze":
+        _log(wh, run_id, label, "bronze", result.new_rows)
         return result
 
     load_silver_and_error(wh, spec, run_id, run_time, result)
-    _log(wh, run_id, label, "silver", None)
     result.stage_reached = "silver"
     if stop_after == "silver":
+        _log(wh, run_id, label, "silver", result.new_rows)
         return result
 
     load_star(wh, run_id, result)
-    _log(wh, run_id, label, "star", None)
     result.stage_reached = "star"
     if stop_after == "star":
+        _log(wh, run_id, label, "star", result.new_rows)
         return result
 
     rebuild_reports(wh, result)
-    _log(wh, run_id, label, "reports", None)
+    _log(wh, run_id, label, "reports", result.new_rows)
     result.stage_reached = "reports"
     return result
 

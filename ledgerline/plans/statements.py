@@ -470,3 +470,45 @@ END_TO_END_REFRESH_SQL = _with(
      (SELECT COUNT(*) FROM (SELECT DISTINCT customer_id, year(transaction_date), month(transaction_date) FROM facts_after)))
 ) AS t(table_name, rows_before, rows_after)"""
 )
+
+# Loading the feed one file per run, in arrival order: a raw id (or keyless row)
+# first stored from an earlier file blocks later copies, and a cleaned id first
+# stored in silver from an earlier file blocks later rows with that id.
+SEQUENCE_CTES = (
+    STATE_CTES
+    + f""",
+ranked_files AS (
+  SELECT src_file, ROW_NUMBER() OVER (ORDER BY first_run ASC NULLS LAST, src_file) AS file_rank
+  FROM (SELECT f.src_file, MIN(r.started_at) AS first_run
+        FROM (SELECT DISTINCT src_file FROM txn_feed) f LEFT JOIN load_runs r ON f.src_file = r.src_file
+        GROUP BY f.src_file)),
+feed_r AS (SELECT feed_n.*, file_rank FROM feed_n JOIN ranked_files ON feed_n.src_file = ranked_files.src_file),
+seq_added AS (
+  SELECT * FROM feed_r f WHERE f.transaction_id IS NOT NULL
+    AND f.transaction_id NOT IN (SELECT transaction_id FROM landed_n WHERE transaction_id IS NOT NULL)
+    AND NOT EXISTS (SELECT 1 FROM feed_r e WHERE e.transaction_id = f.transaction_id AND e.file_rank < f.file_rank)
+  UNION ALL
+  SELECT * FROM feed_r f WHERE f.transaction_id IS NULL
+    AND NOT EXISTS (SELECT 1 FROM landed_n l WHERE l.transaction_id IS NULL AND {_null_safe('l', 'f', COLS[1:])})
+    AND NOT EXISTS (SELECT 1 FROM feed_r e WHERE e.transaction_id IS NULL AND e.file_rank < f.file_rank
+                    AND {_null_safe('e', 'f', COLS[1:])})),
+seq_added_f AS ({_flagged('seq_added')}),
+seq_silver_added AS (
+  SELECT {_cleaned_cols()}, src_file, file_rank FROM seq_added_f s
+  WHERE is_valid AND c_transaction_id NOT IN (SELECT transaction_id FROM silver_before)
+    AND NOT EXISTS (SELECT 1 FROM seq_added_f e WHERE e.is_valid AND e.c_transaction_id = s.c_transaction_id
+                    AND e.file_rank < s.file_rank)),
+seq_facts AS (SELECT {', '.join(FACT_COLS)} FROM silver_before
+              UNION ALL SELECT {', '.join(FACT_COLS)} FROM seq_silver_added)
+"""
+)
+
+
+def _with_sequence(body: str) -> str:
+    return f"WITH {SEQUENCE_CTES}\n{body}"
+
+
+DAILY_FILE_SEQUENCE_SQL = _with_sequence(_insights("seq_facts"))
+
+# Equal to the facts of the file sequence when each stopped run is rerun before any other file runs.
+RESTART_AFTER_STOP_SQL = _with_sequence("SELECT * FROM seq_facts")
