@@ -27,15 +27,17 @@ from ledgerline.spec import DATE, DECIMAL, INTEGER, ColumnSpec
 IS_VALID = "is_valid"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over all cores when the input has fewer partitions than cores.
+def spread(scan: DataFrame) -> DataFrame:
+    """Round-robin a scanned input over all cores when it has fewer partitions than cores.
 
     Validation is CPU-bound per row; a small input stored as one Parquet row
     group would otherwise be checked by a single task. Large inputs already
-    have many more partitions than cores and pass through unchanged.
+    have many more partitions than cores and pass through unchanged. Call it
+    on a scan (optionally filtered or projected), never on a plan with a
+    shuffle: counting partitions would run the shuffle's stages.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def _text(df: DataFrame, name: str) -> Column:
@@ -64,7 +66,6 @@ def flag_columns(df: DataFrame, spec: ColumnSpec, decimal_type: str = DEFAULT_DE
     """
     checked = [(n, t) for n, t in spec if t in (INTEGER, DECIMAL, DATE)]
     base = df.columns
-    df = spread(df)
     stripped_df = df.select(*base, *[stripped(_text(df, n), t).alias(_t(n)) for n, t in checked])
 
     def cleaned(n: str, t: str) -> Column:

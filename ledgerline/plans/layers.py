@@ -45,8 +45,12 @@ def run_time_literal(run_time: dt.datetime):
 
 
 def normalized_batch(feed: DataFrame) -> DataFrame:
-    """The eight feed columns with missing-value tokens turned into NULL."""
-    return normalize_nulls(feed.select(*BRONZE_COLUMNS), BRONZE_COLUMNS)
+    """The eight feed columns with missing-value tokens turned into NULL.
+
+    ``feed`` is a scanned input (a table, a file's rows, a micro-batch); it is
+    spread over all cores first when it arrives in fewer partitions.
+    """
+    return normalize_nulls(routing.spread(feed.select(*BRONZE_COLUMNS)), BRONZE_COLUMNS)
 
 
 def bronze_increment(batch: DataFrame, bronze: DataFrame | None) -> DataFrame:

@@ -179,7 +179,12 @@ def replay_run_log(spark: SparkSession, input_dir: str) -> Warehouse:
     for r in ordered:
         stop = None if r["stage_reached"] == "reports" else r["stage_reached"]
         runs.refresh(
-            wh, feed.where(F.col("src_file") == r["src_file"]), spec, run_id=int(r["run_id"]), label=r["src_file"], stop_after=stop
+            wh,
+            feed.where(F.col("src_file") == r["src_file"]),
+            spec,
+            source_run=int(r["run_id"]),
+            label=r["src_file"],
+            stop_after=stop,
         )
     return wh
 

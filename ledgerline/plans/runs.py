@@ -3,15 +3,23 @@
 A run takes one batch of feed rows through every layer, in dependency order:
 
 1. bronze: append normalized rows with unseen raw keys (and log the counts);
-2. silver and error: validate the *whole* bronze table and append what each
-   target lacks;
-3. dimension and facts: read the whole silver table, append what is new;
+2. silver and error: validate the bronze rows not yet routed and append what
+   each target lacks;
+3. dimension and facts: read the silver rows not yet loaded into the star,
+   append what is new;
 4. reports: rebuild both customer reports from the facts.
 
-Every layer compares its whole upstream table with its own target, so a run
-that stopped part way is repaired by the next run, without repeating writes.
+Runs get increasing ids within a warehouse, and every appended row carries
+the id of the run that wrote it (``load_run``). The run log records the last
+stage each run completed, which gives each layer a watermark: the silver
+stage of the latest run that completed it had compared every bronze row
+stored at that time, so a later run reads only bronze rows with a larger
+``load_run`` (Parquet statistics skip the older files) and compares them with
+the whole silver and error tables. This is the same result as comparing the
+whole bronze table, at a cost that follows the new data, and it is what lets
+a rerun repair a run that stopped between layers without repeating writes.
 When bronze gets no new rows and the previous run finished, the later layers
-are skipped. A run log table records each stage a run completes.
+are skipped.
 """
 
 from __future__ import annotations
@@ -28,8 +36,11 @@ from ledgerline.spec import ColumnSpec, TRANSACTION_SPEC
 
 STAGES = ("bronze", "silver", "star", "reports")
 FINISHED = ("reports", "skipped")
+# Stages at or past which a run had routed bronze into silver/error, and loaded silver into the star.
+ROUTED = ("silver", "star", "reports", "skipped")
+STARRED = ("star", "reports", "skipped")
 TABLES = ("bronze", "silver", "error", "dim_product", "facts", "customer_insights", "customer_monthly_totals")
-RUN_LOG_SCHEMA = "run_id bigint, label string, stage string, new_rows bigint, logged_at timestamp"
+RUN_LOG_SCHEMA = "run_id bigint, source_run bigint, label string, stage string, new_rows bigint, logged_at timestamp"
 
 
 @dataclass
@@ -43,41 +54,44 @@ class RunResult:
     added: dict[str, int] = field(default_factory=dict)
 
 
-def _log(wh: Warehouse, run_id: int, label: str | None, stage: str, new_rows: int | None) -> None:
-    row = [(run_id, label, stage, new_rows, dt.datetime.now(dt.timezone.utc))]
+def _log(wh: Warehouse, run_id: int, label: str | None, stage: str, new_rows: int | None, source_run: int | None = None) -> None:
+    row = [(run_id, source_run, label, stage, new_rows, dt.datetime.now(dt.timezone.utc))]
     wh.append("runs", wh.spark.createDataFrame(row, RUN_LOG_SCHEMA), run_id)
 
 
-def _run_log(wh: Warehouse) -> DataFrame | None:
-    return wh.read("runs")
+@dataclass(frozen=True)
+class LogState:
+    next_run: int
+    previous_finished: bool
+    routed_upto: int
+    starred_upto: int
 
 
-def run_log_state(wh: Warehouse) -> tuple[int, bool]:
-    """(next run id, whether the latest logged run finished), from one read of the log.
+def log_state(wh: Warehouse) -> LogState:
+    """Next run id, whether the latest run finished, and the silver and star watermarks.
 
-    A run logs 'started' first and its last stage when it ends or stops, so a
-    run that crashed part way shows only 'started' and counts as unfinished.
+    One aggregate over the run log (one row per stage a run logged). A run logs
+    'started' first and its last stage when it ends or stops, so a run that
+    crashed part way shows only 'started' and counts as unfinished.
     """
-    log = _run_log(wh)
+    log = wh.read("runs")
     if log is None:
-        return 1, True
+        return LogState(1, True, -1, -1)
     row = log.agg(
         F.max("run_id").alias("top"),
-        F.max_by("run_id", "logged_at").alias("latest"),
+        F.max(F.when(F.col("stage").isin(*ROUTED), F.col("run_id"))).alias("routed"),
+        F.max(F.when(F.col("stage").isin(*STARRED), F.col("run_id"))).alias("starred"),
+        F.max(F.when(F.col("stage").isin(*FINISHED), F.col("run_id"))).alias("finished"),
     ).first()
     if row["top"] is None:
-        return 1, True
-    done = log.where((F.col("run_id") == row["latest"]) & F.col("stage").isin(*FINISHED)).limit(1).count() > 0
-    return int(row["top"]) + 1, done
+        return LogState(1, True, -1, -1)
+    routed = -1 if row["routed"] is None else int(row["routed"])
+    starred = -1 if row["starred"] is None else int(row["starred"])
+    return LogState(int(row["top"]) + 1, row["finished"] == row["top"], routed, starred)
 
 
 def next_run_id(wh: Warehouse) -> int:
-    return run_log_state(wh)[0]
-
-
-def previous_run_finished(wh: Warehouse) -> bool:
-    """True when the latest logged run completed (or had nothing to do)."""
-    return run_log_state(wh)[1]
+    return log_state(wh).next_run
 
 
 def load_bronze(wh: Warehouse, feed: DataFrame, run_id: int, result: RunResult) -> None:
@@ -89,18 +103,26 @@ def load_bronze(wh: Warehouse, feed: DataFrame, run_id: int, result: RunResult)
     result.added["bronze"] = result.new_rows
 
 
-def load_silver_and_error(wh: Warehouse, spec: ColumnSpec, run_id: int, run_time: dt.datetime, result: RunResult) -> None:
-    bronze = wh.read("bronze")
-    result.added["silver"] = wh.append("silver", layers.silver_increment(bronze, wh.read("silver"), spec), run_id)
-    bronze = wh.read("bronze")
-    result.added["error"] = wh.append("error", layers.error_increment(bronze, wh.read("error"), spec, run_time), run_id)
+def load_silver_and_error(
+    wh: Warehouse, spec: ColumnSpec, run_id: int, run_time: dt.datetime, result: RunResult, routed_upto: int = -1
+) -> None:
+    """Route bronze rows written after run ``routed_upto`` into silver and error."""
+    result.added["silver"] = wh.append(
+        "silver", layers.silver_increment(wh.read_since("bronze", routed_upto), wh.read("silver"), spec), run_id
+    )
+    result.added["error"] = wh.append(
+        "error", layers.error_increment(wh.read_since("bronze", routed_upto), wh.read("error"), spec, run_time), run_id
+    )
 
 
-def load_star(wh: Warehouse, run_id: int, result: RunResult) -> None:
-    silver = wh.read("silver")
-    result.added["dim_product"] = wh.append("dim_product", layers.dim_increment(silver, wh.read("dim_product")), run_id)
-    silver = wh.read("silver")
-    result.added["facts"] = wh.append("facts", layers.facts_increment(silver, wh.read("facts")), run_id)
+def load_star(wh: Warehouse, run_id: int, result: RunResult, starred_upto: int = -1) -> None:
+    """Load silver rows written after run ``starred_upto`` into the dimension and the facts."""
+    result.added["dim_product"] = wh.append(
+        "dim_product", layers.dim_increment(wh.read_since("silver", starred_upto), wh.read("dim_product")), run_id
+    )
+    result.added["facts"] = wh.append(
+        "facts", layers.facts_increment(wh.read_since("silver", starred_upto), wh.read("facts")), run_id
+    )
 
 
 def rebuild_reports(wh: Warehouse, result: RunResult | None = None) -> None:
@@ -117,45 +139,44 @@ def refresh(
     feed: DataFrame,
     spec: ColumnSpec = TRANSACTION_SPEC,
     run_time: dt.datetime = layers.LATER_LOAD_TIME,
-    run_id: int | None = None,
+    source_run: int | None = None,
     label: str | None = None,
     stop_after: str | None = None,
 ) -> RunResult:
-    """Load one batch through all layers; ``stop_after`` names the last stage to run."""
+    """Load one batch through all layers; ``stop_after`` names the last stage to run.
+
+    ``source_run`` is an outside id of the run (a scheduler's run id, a stream's
+    batch id), kept in the run log.
+    """
     if stop_after is not None and stop_after not in STAGES:
         raise ValueError(f"unknown stage {stop_after!r}")
-    next_id, finished_before = run_log_state(wh)
-    run_id = next_id if run_id is None else run_id
+    state = log_state(wh)
+    run_id = state.next_run
     result = RunResult(run_id)
-    _log(wh, run_id, label, "started", None)
+    _log(wh, run_id, label, "started", None, source_run)
+
+    def stop(stage: str) -> RunResult:
+        result.stage_reached = stage
+        _log(wh, run_id, label, stage, result.new_rows, source_run)
+        return result
 
     load_bronze(wh, feed, run_id, result)
-    if result.new_rows == 0 and finished_before:
+    if result.new_rows == 0 and state.previous_finished:
         result.skipped = True
-        result.stage_reached = "skipped"
-        _log(wh, run_id, label, "skipped", 0)
-        return result
-    result.stage_reached = "bronze"
+        return stop("skipped")
     if stop_after == "bronze":
-        _log(wh, run_id, label, "bronze", result.new_rows)
-        return result
+        return stop("bronze")
 
-    load_silver_and_error(wh, spec, run_id, run_time, result)
-    result.stage_reached = "silver"
+    load_silver_and_error(wh, spec, run_id, run_time, result, state.routed_upto)
     if stop_after == "silver":
-        _log(wh, run_id, label, "silver", result.new_rows)
-        return result
+        return stop("silver")
 
-    load_star(wh, run_id, result)
-    result.stage_reached = "star"
+    load_star(wh, run_id, result, state.starred_upto)
     if stop_after == "star":
-        _log(wh, run_id, label, "star", result.new_rows)
-        return result
+        return stop("star")
 
     rebuild_reports(wh, result)
-    _log(wh, run_id, label, "reports", result.new_rows)
-    result.stage_reached = "reports"
-    return result
+    return stop("reports")
 
 
 def seed(

@@ -78,6 +78,15 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return self.read_stored(name) is not None
 
+    def read_since(self, name: str, after_run: int) -> DataFrame | None:
+        """Data columns of the rows written by runs after ``after_run``.
+
+        Each appended file holds one run's rows, so the filter on ``load_run``
+        skips older files by their Parquet statistics.
+        """
+        df = self.read_stored(name)
+        return None if df is None else df.where(F.col(LOAD_RUN) > after_run).drop(LOAD_RUN)
+
     def rows_of_run(self, name: str, run_id: int) -> DataFrame:
         df = self.read_stored(name)
         return df.where(F.col(LOAD_RUN) == run_id).drop(LOAD_RUN)
