@@ -44,13 +44,14 @@ def run_time_literal(run_time: dt.datetime):
     return F.timestamp_micros(F.lit(micros))
 
 
-def normalized_batch(feed: DataFrame) -> DataFrame:
+def normalized_batch(feed: DataFrame, spread: bool = False) -> DataFrame:
     """The eight feed columns with missing-value tokens turned into NULL.
 
-    ``feed`` is a scanned input (a table, a file's rows, a micro-batch); it is
-    spread over all cores first when it arrives in fewer partitions.
+    With ``spread``, a scanned input arriving in fewer partitions than cores
+    is first spread over all cores (for inputs validated right away).
     """
-    return normalize_nulls(routing.spread(feed.select(*BRONZE_COLUMNS)), BRONZE_COLUMNS)
+    cols = feed.select(*BRONZE_COLUMNS)
+    return normalize_nulls(routing.spread(cols) if spread else cols, BRONZE_COLUMNS)
 
 
 def bronze_increment(batch: DataFrame, bronze: DataFrame | None) -> DataFrame:

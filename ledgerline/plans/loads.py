@@ -41,7 +41,7 @@ def silver_validated(spark: SparkSession, input_dir: str) -> DataFrame:
     """First load of silver from the landed bronze table: valid rows, cleaned and typed."""
     spec = read_spec(spark, input_dir)
     wh = _warehouse(spark, "silver")
-    bronze = layers.normalized_batch(read_input(spark, input_dir, "txn_landed"))
+    bronze = layers.normalized_batch(read_input(spark, input_dir, "txn_landed"), spread=True)
     wh.append("silver", layers.silver_rows(bronze, spec), 0)
     return wh.read("silver")
 
@@ -50,7 +50,7 @@ def silver_quarantine(spark: SparkSession, input_dir: str) -> DataFrame:
     """First load of the error table: invalid landed rows as raw text, flagged and stamped."""
     spec = read_spec(spark, input_dir)
     wh = _warehouse(spark, "error")
-    bronze = layers.normalized_batch(read_input(spark, input_dir, "txn_landed"))
+    bronze = layers.normalized_batch(read_input(spark, input_dir, "txn_landed"), spread=True)
     wh.append("error", layers.error_rows(bronze, spec), 0)
     return wh.read("error")
 

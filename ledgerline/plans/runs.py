@@ -95,10 +95,15 @@ def next_run_id(wh: Warehouse) -> int:
 
 
 def load_bronze(wh: Warehouse, feed: DataFrame, run_id: int, result: RunResult) -> None:
+    """Append the batch's new rows to bronze and record incoming, stored and new row counts."""
     batch = layers.normalized_batch(feed)
     stored = wh.read("bronze")
-    result.incoming_rows = feed.count()
-    result.stored_rows = 0 if stored is None else stored.count()
+    if stored is None:
+        result.incoming_rows = feed.count()
+    else:
+        counts = feed.select(F.lit(True).alias("incoming")).unionByName(stored.select(F.lit(False).alias("incoming")))
+        row = counts.agg(F.count(F.when(F.col("incoming"), 1)).alias("i"), F.count(F.when(~F.col("incoming"), 1)).alias("s")).first()
+        result.incoming_rows, result.stored_rows = int(row["i"]), int(row["s"])
     result.new_rows = wh.append("bronze", layers.bronze_increment(batch, stored), run_id)
     result.added["bronze"] = result.new_rows
 
@@ -187,7 +192,7 @@ def seed(
     run_id: int = 0,
 ) -> None:
     """First load of every layer from an existing bronze table (``landed``)."""
-    bronze = layers.normalized_batch(landed)
+    bronze = layers.normalized_batch(landed, spread=True)
     wh.append("bronze", bronze, run_id)
     bronze = wh.read("bronze")
     wh.append("silver", layers.silver_rows(bronze, spec), run_id)

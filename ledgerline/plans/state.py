@@ -44,11 +44,11 @@ class OneLoad:
 
     @property
     def batch(self) -> DataFrame:
-        return layers.normalized_batch(self.feed)
+        return layers.normalized_batch(self.feed, spread=True)
 
     @property
     def bronze_before(self) -> DataFrame:
-        return layers.normalized_batch(self.table("txn_landed"))
+        return layers.normalized_batch(self.table("txn_landed"), spread=True)
 
     @property
     def bronze_added(self) -> DataFrame:
