@@ -106,14 +106,24 @@ def route_rows(df: DataFrame, spec: ColumnSpec) -> DataFrame:
     return flag_columns(df, spec).select(*df.columns, IS_VALID)
 
 
+def valid_of(flagged: DataFrame, spec: ColumnSpec, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """The valid rows of ``flag_columns`` output, cleaned and typed in spec order."""
+    return flagged.where(F.col(IS_VALID)).select(*_cleaned_select(spec), *keep)
+
+
+def invalid_of(flagged: DataFrame, columns: list[str] | tuple[str, ...]) -> DataFrame:
+    """The invalid rows of ``flag_columns`` output, with the given raw columns."""
+    return flagged.where(~F.col(IS_VALID)).select(*columns)
+
+
 def valid_cleaned(df: DataFrame, spec: ColumnSpec, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Rows passing every check, cleaned and typed in spec order, plus ``keep`` columns as they are."""
-    return flag_columns(df, spec).where(F.col(IS_VALID)).select(*_cleaned_select(spec), *keep)
+    return valid_of(flag_columns(df, spec), spec, keep)
 
 
 def invalid_raw(df: DataFrame, spec: ColumnSpec) -> DataFrame:
     """Rows failing any check, with all their columns as stored."""
-    return flag_columns(df, spec).where(~F.col(IS_VALID)).select(*df.columns)
+    return invalid_of(flag_columns(df, spec), df.columns)
 
 
 def clean_by_spec(df: DataFrame, spec: ColumnSpec, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:

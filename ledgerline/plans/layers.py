@@ -63,6 +63,25 @@ def bronze_increment(batch: DataFrame, bronze: DataFrame | None) -> DataFrame:
     )
 
 
+def routed(bronze: DataFrame, spec: ColumnSpec) -> DataFrame:
+    """Bronze rows with their checks and cleaned values, for deriving both silver and error rows."""
+    return routing.flag_columns(bronze.select(*BRONZE_COLUMNS), spec)
+
+
+def silver_from_routed(flagged: DataFrame, silver: DataFrame | None, spec: ColumnSpec) -> DataFrame:
+    """Valid routed rows whose cleaned transaction id is not in silver yet."""
+    rows = routing.valid_of(flagged, spec)
+    return rows if silver is None else incremental.anti_join_on_key(rows, silver, "transaction_id")
+
+
+def error_from_routed(flagged: DataFrame, error: DataFrame | None, run_time: dt.datetime) -> DataFrame:
+    """Invalid routed rows whose raw key (or whole keyless row) is not quarantined yet, stamped."""
+    invalid = routing.invalid_of(flagged, BRONZE_COLUMNS)
+    if error is not None:
+        invalid = incremental.new_rows_by_raw_key(invalid, error.select(*BRONZE_COLUMNS), "transaction_id", BRONZE_COLUMNS)
+    return _stamp(invalid, run_time)
+
+
 def silver_rows(bronze: DataFrame, spec: ColumnSpec) -> DataFrame:
     """First load of silver: every valid bronze row, cleaned and typed; repeats kept."""
     return routing.valid_cleaned(bronze.select(*spec.names), spec)

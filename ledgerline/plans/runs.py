@@ -27,6 +27,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerline.operators import reports
@@ -111,13 +112,18 @@ def load_bronze(wh: Warehouse, feed: DataFrame, run_id: int, result: RunResult)
 def load_silver_and_error(
     wh: Warehouse, spec: ColumnSpec, run_id: int, run_time: dt.datetime, result: RunResult, routed_upto: int = -1
 ) -> None:
-    """Route bronze rows written after run ``routed_upto`` into silver and error."""
-    result.added["silver"] = wh.append(
-        "silver", layers.silver_increment(wh.read_since("bronze", routed_upto), wh.read("silver"), spec), run_id
-    )
-    result.added["error"] = wh.append(
-        "error", layers.error_increment(wh.read_since("bronze", routed_upto), wh.read("error"), spec, run_time), run_id
-    )
+    """Route bronze rows written after run ``routed_upto`` into silver and error.
+
+    The new rows are checked once and kept (memory, spilling to disk) for the
+    two appends; they are one run's increment, not the table. A lost block is
+    recomputed from its lineage.
+    """
+    flagged = layers.routed(wh.read_since("bronze", routed_upto), spec).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        result.added["silver"] = wh.append("silver", layers.silver_from_routed(flagged, wh.read("silver"), spec), run_id)
+        result.added["error"] = wh.append("error", layers.error_from_routed(flagged, wh.read("error"), run_time), run_id)
+    finally:
+        flagged.unpersist()
 
 
 def load_star(wh: Warehouse, run_id: int, result: RunResult, starred_upto: int = -1) -> None:
