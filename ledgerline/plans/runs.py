@@ -200,9 +200,12 @@ def seed(
     """First load of every layer from an existing bronze table (``landed``)."""
     bronze = layers.normalized_batch(landed, spread=True)
     wh.append("bronze", bronze, run_id)
-    bronze = wh.read("bronze")
-    wh.append("silver", layers.silver_rows(bronze, spec), run_id)
-    wh.append("error", layers.error_rows(wh.read("bronze"), spec, run_time), run_id)
+    flagged = layers.routed(wh.read("bronze"), spec).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        wh.append("silver", layers.silver_from_routed(flagged, None, spec), run_id)
+        wh.append("error", layers.error_from_routed(flagged, None, run_time), run_id)
+    finally:
+        flagged.unpersist()
     silver = wh.read("silver")
     wh.append("dim_product", layers.dim_rows(silver), run_id)
     wh.append("facts", layers.fact_rows(wh.read("silver")), run_id)
