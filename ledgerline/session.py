@@ -3,12 +3,15 @@
 Jobs that store tables (the warehouse, stream checkpoints, quarantined lines)
 write below the folder the cluster names in ``spark.checkpoint.dir`` (or the
 one set with ``SparkContext.setCheckpointDir``), which must be shared storage
-that survives the loss of any executor. Nothing is written to a machine-local
-temporary folder.
+that survives the loss of any executor. Only a session whose driver and
+executors are one local process may leave it unset; it then gets a temporary
+folder of its own.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,8 +38,11 @@ def build_session(master: str | None = None, app_name: str = "ledgerline", **con
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; raises when the session names none."""
+    """The cluster's shared checkpoint folder; raises when a cluster's session names none."""
     path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not path and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        path = tempfile.mkdtemp(prefix="ledgerline-")
+        spark.sparkContext.setCheckpointDir(path)
     if not path:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to shared storage"
