@@ -15,8 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.html_text import extract
 from ledgerline.llm.near_duplicates import near_duplicates
+from ledgerline.llm.neighbours import nearest
 from ledgerline.llm.packing import pack
+from ledgerline.llm.pieces import decode, encode
 from ledgerline.llm.quality import quality
 from ledgerline.llm.secrets import find_secrets
 from ledgerline.llm.substrings import remove_repeats
@@ -24,6 +27,7 @@ from ledgerline.llm.tokens import with_starts, write_token_files
 from ledgerline.llm.toxicity import fit_chain, score
 
 TOKENIZER = "word_bpe_49k.json"
+PIECES = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
@@ -97,3 +101,20 @@ def document_toxicity(spark: SparkSession, input_dir: str) -> DataFrame:
     scored = score(docs, fit_chain(docs, labels, ["junk", "toxic"]), ["doc_id"])
     p = F.col("probabilities")
     return scored.select("row.doc_id", p[0].alias("p_junk"), p[1].alias("p_toxic"), (p[1] >= 0.5).alias("toxic"))
+
+
+def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract(_table(spark, input_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def document_pieces(spark: SparkSession, input_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and a checksum of the text that they decode to."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], PIECES)
+    decoded = decode(encode(_table(spark, input_dir, "documents"), model), model)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth embedding, by inner product."""
+    return nearest(_table(spark, input_dir, "embeddings"), "vec_id % 20 = 0")

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -42,26 +42,51 @@ PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
 PIECE = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
 
 
-class WordTokenizer:
-    """A lower-casing, white-space-dropping tokenizer that remembers the ids of words."""
-
-    def __init__(self, path_or_json: str, most_words: int = 2_000_000, most_pieces: int = 400_000):
-        from tokenizers import Tokenizer
+class SpanIds:
+    """Remembers the ids of short spans of text, so that each distinct one is encoded once."""
 
-        self.whole = Tokenizer.from_str(path_or_json)
-        parts = json.loads(path_or_json) | {"normalizer": None, "added_tokens": []}
-        parts["pre_tokenizer"] = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
-        self.part = Tokenizer.from_str(json.dumps(parts))
-        self.most_words, self.most_pieces = most_words, most_pieces
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = 2_000_000):
+        self.encode, self.most = encode, most
         self._forget()
 
     def _forget(self) -> None:
         self.known = np.zeros(0, dtype=np.uint64)
         self.at = np.zeros(1, dtype=np.int64)
         self.pool = np.zeros(0, dtype=np.int32)
-        self.pieces: dict[str, list[int]] = {}
 
-    def _word_ids(self, words: list[str]) -> list[list[int]]:
+    def ids(self, hashes: np.ndarray, text_of: Callable[[np.ndarray], list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all spans one after the other, and the offsets between spans; ``text_of`` gives spans by position."""
+        if len(self.known) > self.most:
+            self._forget()
+        code = pc.index_in(pa.array(hashes), value_set=pa.array(self.known)).fill_null(-1).to_numpy(zero_copy_only=False)
+        missing = np.flatnonzero(code < 0)
+        if len(missing):
+            new, first, back = np.unique(hashes[missing], return_index=True, return_inverse=True)
+            ids, lengths = self.encode(text_of(missing[first]))
+            code = code.copy()
+            code[missing] = back + len(self.known)
+            self.known = np.concatenate([self.known, new])
+            self.at = np.concatenate([self.at, self.at[-1] + np.cumsum(lengths, dtype=np.int64)])
+            self.pool = np.concatenate([self.pool, ids])
+        length = np.diff(self.at)[code]
+        bounds = np.concatenate([[0], np.cumsum(length)])
+        return self.pool[np.repeat(self.at[code] - bounds[:-1], length) + np.arange(bounds[-1])], bounds
+
+
+class WordTokenizer:
+    """A lower-casing, white-space-dropping tokenizer that only encodes words it has not met."""
+
+    def __init__(self, described: str, most_pieces: int = 400_000):
+        from tokenizers import Tokenizer
+
+        self.whole = Tokenizer.from_str(described)
+        parts = json.loads(described) | {"normalizer": None, "added_tokens": []}
+        parts["pre_tokenizer"] = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+        self.part = Tokenizer.from_str(json.dumps(parts))
+        self.most_pieces, self.pieces = most_pieces, {}
+        self.words = SpanIds(self._word_ids)
+
+    def _word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         split = [PIECE.findall(w.lower()) if PLAIN.fullmatch(w) and "<|" not in w else None for w in words]
         if len(self.pieces) > self.most_pieces:
             self.pieces = {}
@@ -70,31 +95,17 @@ class WordTokenizer:
             self.pieces[piece] = found.ids
         odd = [w for w, parts in zip(words, split) if parts is None]
         odd_ids = iter(self.whole.encode_batch_fast(odd, add_special_tokens=False))
-        return [next(odd_ids).ids if parts is None else [i for p in parts for i in self.pieces[p]] for parts in split]
+        ids = [next(odd_ids).ids if parts is None else [i for p in parts for i in self.pieces[p]] for parts in split]
+        return np.fromiter((i for word in ids for i in word), dtype=np.int32), np.array([len(i) for i in ids])
 
     def encode(self, texts: pa.Array, end_id: int = END_ID) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after the other, each followed by ``end_id``, and the offsets between texts."""
         w = flat_words(texts)
-        hashes = w.hashes()
-        if len(self.known) > self.most_words:
-            self._forget()
-        code = pc.index_in(pa.array(hashes), value_set=pa.array(self.known)).fill_null(-1).to_numpy(zero_copy_only=False)
-        missing = np.flatnonzero(code < 0)
-        if len(missing):
-            new, first, back = np.unique(hashes[missing], return_index=True, return_inverse=True)
-            spans = zip(w.start[missing[first]].tolist(), w.end[missing[first]].tolist())
-            ids = self._word_ids([w.data[s:e].tobytes().decode() for s, e in spans])
-            code = code.copy()
-            code[missing] = back + len(self.known)
-            self.known = np.concatenate([self.known, new])
-            self.at = np.concatenate([self.at, self.at[-1] + np.cumsum([len(i) for i in ids], dtype=np.int64)])
-            self.pool = np.concatenate([self.pool, np.fromiter((i for word in ids for i in word), dtype=np.int32)])
-        length = np.diff(self.at)[code]
-        bounds = np.concatenate([[0], np.cumsum(length)])
-        source = np.repeat(self.at[code] - bounds[:-1], length) + np.arange(bounds[-1])
+        found, bounds = self.words.ids(
+            w.hashes(), lambda at: [w.data[s:e].tobytes().decode() for s, e in zip(w.start[at].tolist(), w.end[at].tolist())]
+        )
         ends = bounds[w.first[1:]]
-        ids = np.insert(self.pool[source], ends, end_id)
-        return ids, np.concatenate([[0], ends + np.arange(1, len(texts) + 1)])
+        return np.insert(found, ends, end_id), np.concatenate([[0], ends + np.arange(1, len(texts) + 1)])
 
 
 _workers: dict[str, WordTokenizer] = {}

@@ -80,12 +80,15 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[at[0] : at[-1]], at - at[0]
 
 
-def flat_words(texts: pa.Array, table: np.ndarray | None = None) -> Words:
-    """Find the words of every text, after replacing each byte by its entry in ``table`` if given."""
+def flat_words(texts: pa.Array, table: np.ndarray | None = None, space: np.ndarray = SPACE) -> Words:
+    """Find the words of every text, after replacing each byte by its entry in ``table`` if given.
+
+    ``space`` tells for each byte whether it separates words.
+    """
     data, offsets = text_bytes(texts)
     if table is not None:
         data = table[data]
-    inside = ~SPACE[data]
+    inside = ~space[data]
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
