@@ -27,7 +27,7 @@ def range_number(column: Column, bounds: list[float]) -> Column:
     return full * width + below(F.get(F.array(*[F.lit(g) for g in groups]), full))
 
 
-def in_blocks(docs: DataFrame, per_partition: int = 4) -> DataFrame:
+def in_blocks(docs: DataFrame, per_partition: int = 2) -> DataFrame:
     """Rows as (block, doc_id, text, rest): later blocks hold larger ids; ``rest`` has all other columns.
 
     Rows without an id form block -1.

@@ -9,10 +9,13 @@ sets differ. The shingle domain is hashed into (k + 1) / 2 partitions of
 shingle, so enumerating its subsets that leave out one part gives them a common
 signature. Sets of a few shingles leave out single shingles instead.
 
-Equal sets count as one. Sets that meet in a signature are compared exactly, by
-their texts: first each with one pivot of its group, then, where a group still
-spans several components, all members of different components. Signatures,
-links and components stay distributed.
+Equal sets count as one. Sets that meet in a signature are compared: first each
+with one pivot of its group, then, where a group still spans several components,
+members of different components. A sketch with one bit of parity per few
+shingles rules out nearly all false meetings, such as texts that share a licence: two sets
+differ in at least as many shingles as their sketches in bits. What passes is
+compared exactly, by the whole texts. Signatures, links and components stay
+distributed, and a large group is compared in parts.
 
 Null and empty texts have no shingles and link with nothing. Rows without an id
 get no component and link with nothing; repeated rows are equal sets. Columns
@@ -118,6 +121,34 @@ def set_ids(keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mixed(total[bounds[1:]] - total[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
+def sketch_bits(sizes: np.ndarray) -> np.ndarray:
+    """Bits in the sketch of a set: the power of two from its size on, 64 at least."""
+    return np.int64(1) << np.ceil(np.log2(np.maximum(sizes, 64))).astype(np.int64)
+
+
+def sketches(keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The sketches of all sets, one after the other: for each bit whether an odd number of shingles falls on it."""
+    sizes = np.diff(bounds)
+    bits = sketch_bits(sizes)
+    grid = np.concatenate([[0], np.cumsum(bits)])
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    at = grid[owner] + (keys & (bits[owner] - 1).astype(np.uint64)).astype(np.int64)
+    return np.packbits((np.bincount(at, minlength=grid[-1]) & 1).astype(bool), bitorder="little")
+
+
+def folded(sketch: bytes, length: int) -> np.ndarray:
+    """The sketch as it would be with ``length`` bytes."""
+    bits = np.frombuffer(sketch, dtype=np.uint64)
+    return np.bitwise_xor.reduce(bits.reshape(-1, length // 8), axis=0)
+
+
+def may_link(a: bytes, b: bytes, size_a: int, size_b: int, percent: int) -> bool:
+    """False when the sketches prove that the sets differ in too many shingles."""
+    length = min(len(a), len(b))
+    apart = int(np.bitwise_count(folded(a, length) ^ folded(b, length)).sum())
+    return apart * (100 + percent) <= (100 - percent) * (size_a + size_b)
+
+
 def _parts(batches: Iterator[pa.RecordBatch], text: str, rows: int) -> Iterator[pa.RecordBatch]:
     for part in slices(batches, text):
         for at in range(0, part.num_rows, rows):
@@ -139,7 +170,11 @@ def _meetings(docs: DataFrame) -> DataFrame:
             doc = part.column("doc_id").fill_null(0).to_numpy()
             rows = np.stack([doc, np.diff(bounds), ids, known.astype(np.int64)])
             yield pa.record_batch(
-                [pa.array([-1 - number % buckets], pa.int32()), pa.array([rows.tobytes()]), pa.array([b""]), pa.array([b""])], names
+                [
+                    pa.array([-1 - number % buckets], pa.int32()), pa.array([rows.tobytes()]),
+                    pa.array([b""]), pa.array([sketches(keys, bounds).tobytes()]),
+                ],
+                names,
             )
             of, signed = signatures(keys, bounds)
             usable = known[of]
@@ -169,7 +204,10 @@ def _meetings(docs: DataFrame) -> DataFrame:
             doc, size, ids, known = np.concatenate(
                 [np.frombuffer(b, dtype=np.int64).reshape(4, -1) for b in table.column("ids").to_pylist()], axis=1
             )
-            columns = [pa.array(doc, mask=known == 0), pa.array(size), pa.array(ids), none(len(doc), pa.list_(pa.int64()))]
+            held = pa.py_buffer(b"".join(table.column("signatures").to_pylist()))
+            ends = pa.py_buffer(np.concatenate([[0], np.cumsum(sketch_bits(size) // 8)]).astype(np.int64))
+            sketch = pa.Array.from_buffers(pa.large_binary(), len(size), [None, ends, held]).cast(pa.binary())
+            columns = [pa.array(doc, mask=known == 0), pa.array(size), pa.array(ids), sketch, none(len(doc), pa.list_(pa.int64()))]
         else:
             signed, ids = joined("signatures", np.uint64), np.repeat(joined("ids", np.int64), joined("counts", np.int32))
             order = np.argsort(signed)
@@ -184,11 +222,11 @@ def _meetings(docs: DataFrame) -> DataFrame:
             at = np.append(np.flatnonzero(np.append(True, signed[1:] != signed[:-1])[: len(ids)]), len(ids))
             groups = {ids[a:b].tobytes() for a, b in zip(at[:-1].tolist(), at[1:].tolist()) if b - a > 1}
             members = [np.frombuffer(g, dtype=np.int64) for g in groups]
-            columns = [none(len(members), pa.int64())] * 3 + [pa.array(members, pa.list_(pa.int64()))]
-        return pa.table(columns, ["doc_id", "n_shingles", "set_id", "members"])
+            columns = [none(len(members), pa.int64())] * 3 + [none(len(members), pa.binary()), pa.array(members, pa.list_(pa.int64()))]
+        return pa.table(columns, ["doc_id", "n_shingles", "set_id", "sketch", "members"])
 
     signed = docs.select("doc_id", "text").mapInArrow(sign, "bucket int, ids binary, counts binary, signatures binary")
-    return signed.groupBy("bucket").applyInArrow(meet, "doc_id long, n_shingles long, set_id long, members array<long>")
+    return signed.groupBy("bucket").applyInArrow(meet, "doc_id long, n_shingles long, set_id long, sketch binary, members array<long>")
 
 
 def _linked(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
@@ -213,40 +251,86 @@ def _linked(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     return both.select("a", "b", "set_a", "set_b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
+def _plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (set_a, set_b) that sizes and sketches allow to be linked, with their documents a and b."""
+
+    def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            given = (batch.column(c).to_pylist() for c in ("sketch_a", "sketch_b", "size_a", "size_b"))
+            yield batch.select(["a", "b", "set_a", "set_b"]).filter(pa.array([may_link(*row, percent) for row in zip(*given)], pa.bool_()))
+
+    a, b = (sets.withColumnsRenamed({"set_id": f"set_{s}", "first": s, "size": f"size_{s}", "sketch": f"sketch_{s}"}) for s in "ab")
+    fitting = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
+    return pairs.join(a, "set_a").join(b, "set_b").where(fitting).mapInArrow(test, "a long, b long, set_a long, set_b long")
+
+
+def _across(members: DataFrame, percent: int, part: int = 2000) -> DataFrame:
+    """Plausible pairs (a, b, set_a, set_b) of different components that share a group.
+
+    Rows are (number, component, set_id, first, size, sketch). A group of more
+    than ``part`` members is cut into parts by a hash, and each two parts meet in a task of their own.
+    """
+
+    def compare(key: tuple, table: pa.Table) -> pa.Table:
+        table = table.sort_by("number")
+        number, component, ids, first, size, side = (
+            table.column(c).to_numpy() for c in ("number", "component", "set_id", "first", "size", "side")
+        )
+        held, out = table.column("sketch").to_pylist(), set()
+        cuts = np.flatnonzero(np.append(True, number[1:] != number[:-1])).tolist() + [len(number)]
+        for low, high in zip(cuts, cuts[1:]):
+            if high - low < 2 or (component[low:high] == component[low]).all():
+                continue
+            length = min(len(s) for s in held[low:high])
+            bits = np.stack([folded(s, length) for s in held[low:high]])
+            for i in range(high - low - 1):
+                rest = slice(low + i + 1, high)
+                apart = np.bitwise_count(bits[i + 1 :] ^ bits[i]).sum(axis=1, dtype=np.int64)
+                total = size[rest] + size[low + i]
+                near = (component[rest] != component[low + i]) & (apart * (100 + percent) <= (100 - percent) * total)
+                if key[1].as_py() != key[2].as_py():
+                    near &= side[rest] != side[low + i]
+                for j in np.flatnonzero(near) + low + i + 1:
+                    x, y = sorted((low + i, int(j)), key=lambda r: ids[r])
+                    out.add((first[x], first[y], ids[x], ids[y]))
+        columns = np.array(sorted(out), dtype=np.int64).reshape(-1, 4).T
+        return pa.table([pa.array(c) for c in columns], ["a", "b", "set_a", "set_b"])
+
+    count = members.groupBy("number").agg(F.ceil(F.count("*") / part).cast("int").alias("parts"))
+    side = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
+    cells = partitions(members) * 4
+    dealt = (
+        members.join(count, "number").withColumn("side", side).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .withColumn("low", F.least("side", "other")).withColumn("high", F.greatest("side", "other"))
+        .withColumn("cell", F.when(F.col("parts") > 1, F.xxhash64("number")).otherwise(F.pmod(F.xxhash64("number"), F.lit(cells))))
+    )
+    return dealt.groupBy("cell", "low", "high").applyInArrow(compare, "a long, b long, set_a long, set_b long").distinct()
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Per input row: doc_id, n_shingles, and component_id, the smallest doc_id reachable over links."""
     met = stored(_meetings(docs), "shingle-sets")
-    rows = met.where("n_shingles IS NOT NULL").drop("members")
+    rows = met.where("n_shingles IS NOT NULL")
     sets = stored(
-        rows.where("doc_id IS NOT NULL AND n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("size")),
+        rows.where("doc_id IS NOT NULL AND n_shingles > 0").groupBy("set_id")
+        .agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch")),
         "distinct-sets",
     )
-    groups = met.where("members IS NOT NULL").select("members").distinct()
-
-    def named(pairs: DataFrame) -> DataFrame:
-        """Pairs of set ids as pairs of documents, where the sizes allow a link."""
-        a = sets.select(F.col("set_id").alias("set_a"), F.col("first").alias("a"), F.col("size").alias("size_a"))
-        b = sets.select(F.col("set_id").alias("set_b"), F.col("first").alias("b"), F.col("size").alias("size_b"))
-        fitting = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
-        return pairs.join(a, "set_a").join(b, "set_b").where(fitting).select("a", "b", "set_a", "set_b")
-
-    pivots = groups.select(F.col("members")[0].alias("set_a"), F.explode(F.slice("members", 2, F.size("members"))).alias("set_b"))
-    tried = pivots.distinct()
-    links = stored(_linked(docs, named(tried), percent), "links")
+    groups = met.where("members IS NOT NULL").select("members")
+    pivots = groups.select(F.col("members")[0].alias("set_a"), F.explode(F.slice("members", 2, F.size("members"))).alias("set_b")).distinct()
+    links = stored(_linked(docs, _plausible(pivots, sets, percent), percent), "links")
     found = components(links)
 
-    large = groups.where(F.size("members") > 2).withColumn("number", F.monotonically_increasing_id())
-    labels = sets.join(found, sets["first"] == found["id"], "left").select("set_id", F.coalesce("component", "first").alias("component"))
-    placed = large.select("number", F.explode("members").alias("set_id")).join(labels, "set_id")
-    mixed_groups = placed.groupBy("number").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    open_ = stored(placed.join(mixed_groups.select("number"), "number"), "open-groups")
-    a, b = (open_.withColumnsRenamed({"set_id": f"set_{s}", "component": f"component_{s}"}) for s in "ab")
-    rest = a.join(b, "number").where("set_a < set_b AND component_a != component_b").select("set_a", "set_b").distinct()
-    more = stored(_linked(docs, named(rest.join(tried, ["set_a", "set_b"], "left_anti")), percent), "links")
-    if more.head(1):
-        found = components(links.union(more))
-
-    known = sets.join(found, sets["first"] == found["id"], "left").select("set_id", F.coalesce("component", "first").alias("component"))
-    joined = rows.join(known, "set_id", "left")
+    def labelled() -> DataFrame:
+        return sets.join(found, sets["first"] == found["id"], "left").withColumn("component", F.coalesce("component", "first")).drop("id")
+
+    large = stored(groups.where(F.size("members") > 2).distinct().withColumn("number", F.monotonically_increasing_id()), "large-groups")
+    placed = large.select("number", F.explode("members").alias("set_id")).join(labelled().drop("sketch", "first", "size"), "set_id")
+    spread = placed.groupBy("number").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    across = stored(_across(placed.join(spread.select("number"), "number").join(sets, "set_id"), percent), "open-pairs")
+    if across.head(1):
+        found = components(links.union(_linked(docs, across, percent)))
+
+    joined = rows.select("doc_id", "n_shingles", "set_id").join(labelled().select("set_id", "component"), "set_id", "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
     return joined.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), component).alias("component_id"))

@@ -85,7 +85,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, respace: bool = False)
     or becomes one space with ``respace``.
     """
     blocks = in_blocks(docs)
-    buckets = 1 << (2 * partitions(docs) - 1).bit_length()
+    buckets = 1 << (partitions(docs) - 1).bit_length()
     shift = np.uint64(64 - buckets.bit_length() + 1)
 
     def index_entries(key: tuple, table: pa.Table) -> pa.Table:

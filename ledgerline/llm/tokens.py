@@ -26,7 +26,8 @@ from ledgerline.llm.tables import stored
 from ledgerline.llm.words import flat_words, slices
 
 END_ID = 1
-SLICE_BYTES = 8 << 20
+#: New words given to the tokenizer at once; bounds the memory of its answers.
+AT_ONCE = 8192
 FILE_OPTIONS = {
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": "1",
@@ -45,7 +46,7 @@ PIECE = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-ö
 class SpanIds:
     """Remembers the ids of short spans of text, so that each distinct one is encoded once."""
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = 2_000_000):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = 1_500_000):
         self.encode, self.most = encode, most
         self._forget()
 
@@ -76,7 +77,7 @@ class SpanIds:
 class WordTokenizer:
     """A lower-casing, white-space-dropping tokenizer that only encodes words it has not met."""
 
-    def __init__(self, described: str, most_pieces: int = 400_000):
+    def __init__(self, described: str, most_pieces: int = 300_000):
         from tokenizers import Tokenizer
 
         self.whole = Tokenizer.from_str(described)
@@ -87,16 +88,21 @@ class WordTokenizer:
         self.words = SpanIds(self._word_ids)
 
     def _word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [self._some_word_ids(words[i : i + AT_ONCE]) for i in range(0, len(words), AT_ONCE)]
+        return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
+
+    def _some_word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         split = [PIECE.findall(w.lower()) if PLAIN.fullmatch(w) and "<|" not in w else None for w in words]
         if len(self.pieces) > self.most_pieces:
             self.pieces = {}
         new = list({p for parts in split if parts for p in parts if p not in self.pieces})
         for piece, found in zip(new, self.part.encode_batch_fast(new, add_special_tokens=False)):
-            self.pieces[piece] = found.ids
+            self.pieces[piece] = np.array(found.ids, dtype=np.int32).tobytes()
         odd = [w for w, parts in zip(words, split) if parts is None]
         odd_ids = iter(self.whole.encode_batch_fast(odd, add_special_tokens=False))
-        ids = [next(odd_ids).ids if parts is None else [i for p in parts for i in self.pieces[p]] for parts in split]
-        return np.fromiter((i for word in ids for i in word), dtype=np.int32), np.array([len(i) for i in ids])
+        whole = (np.array(found.ids, dtype=np.int32).tobytes() for found in odd_ids)
+        ids = [next(whole) if parts is None else b"".join([self.pieces[p] for p in parts]) for parts in split]
+        return np.frombuffer(b"".join(ids), dtype=np.int32), np.array([len(i) // 4 for i in ids])
 
     def encode(self, texts: pa.Array, end_id: int = END_ID) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after the other, each followed by ``end_id``, and the offsets between texts."""
@@ -126,7 +132,7 @@ def with_ids(docs: DataFrame, tokenizer_file: str, queue: str | None = None, end
         tokenizer = _workers.setdefault(tokenizer_file, None) or WordTokenizer(shared.value)
         _workers[tokenizer_file] = tokenizer
         block, before = TaskContext.get().partitionId(), {}
-        for part in slices(batches, limit=SLICE_BYTES):
+        for part in slices(batches):
             ids, offsets = tokenizer.encode(part.column("text"), end_id)
             counts = np.diff(offsets)
             start = np.zeros(len(counts), dtype=np.int64)
