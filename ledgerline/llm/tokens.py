@@ -11,8 +11,8 @@ fetch the ids or just the counts of a range of documents.
 
 from __future__ import annotations
 
-import json
 import re
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -46,7 +46,7 @@ PIECE = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-ö
 class SpanIds:
     """Remembers the ids of short spans of text, so that each distinct one is encoded once."""
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = 1_500_000):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = 1_000_000):
         self.encode, self.most = encode, most
         self._forget()
 
@@ -77,13 +77,17 @@ class SpanIds:
 class WordTokenizer:
     """A lower-casing, white-space-dropping tokenizer that only encodes words it has not met."""
 
-    def __init__(self, described: str, most_pieces: int = 300_000):
+    def __init__(self, described: str, most_pieces: int = 250_000):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.whole = Tokenizer.from_str(described)
-        parts = json.loads(described) | {"normalizer": None, "added_tokens": []}
-        parts["pre_tokenizer"] = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
-        self.part = Tokenizer.from_str(json.dumps(parts))
+        self.model = self.whole.model
+        # the character that stands for each byte, as the tokenizer's own byte-level step has it
+        shown = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.letters = {b: chr(b) for b in range(33, 127)} | {
+            b: shown(chr(c))[0][0][-1] for c in range(0xC0, 0x100) for b in [chr(c).encode()[-1]]
+        } | {0xC3: shown("\u00e9")[0][0][0]}
         self.most_pieces, self.pieces = most_pieces, {}
         self.words = SpanIds(self._word_ids)
 
@@ -96,8 +100,9 @@ class WordTokenizer:
         if len(self.pieces) > self.most_pieces:
             self.pieces = {}
         new = list({p for parts in split if parts for p in parts if p not in self.pieces})
-        for piece, found in zip(new, self.part.encode_batch_fast(new, add_special_tokens=False)):
-            self.pieces[piece] = np.array(found.ids, dtype=np.int32).tobytes()
+        for piece in new:
+            spelled = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.letters)
+            self.pieces[piece] = array("i", [t.id for t in self.model.tokenize(spelled)]).tobytes()
         odd = [w for w, parts in zip(words, split) if parts is None]
         odd_ids = iter(self.whole.encode_batch_fast(odd, add_special_tokens=False))
         whole = (np.array(found.ids, dtype=np.int32).tobytes() for found in odd_ids)
