@@ -10,6 +10,11 @@ of a cluster reads few lists. Lists are dealt out to tasks in pieces of bounded
 size, and queries in blocks, so neither a crowded list nor many queries meet in
 one task.
 
+Lists group vectors by distance. Where lengths differ, the nearest vector need not have
+the largest inner product, so a further coordinate first brings all vectors to
+the length of the longest; for a query, the order by distance is then the order
+by inner product.
+
 Equal vectors count as one and keep their ``count + 1`` smallest ids, which is
 all that a result can hold of them. Vectors that are null, zero, of another
 length than most, or hold null or non-finite numbers take no part. Scores are
@@ -44,6 +49,16 @@ def matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
+def lifted(x: np.ndarray, longest: float) -> np.ndarray:
+    """The vectors with a coordinate that brings them to the greatest length."""
+    return np.column_stack([x, np.sqrt(np.maximum(longest**2 - (x.astype(float) ** 2).sum(axis=1), 0))])
+
+
+def aimed(q: np.ndarray, longest: float) -> np.ndarray:
+    """Queries scaled to the greatest length, with nothing in the added coordinate."""
+    return np.column_stack([q * (longest / np.sqrt((q**2).sum(axis=1)))[:, None], np.zeros(len(q))])
+
+
 def fit_centroids(sample: np.ndarray, count: int, rounds: int = 10) -> np.ndarray:
     """Centroids by k-means from evenly spaced starts; an empty cluster keeps its centroid."""
     centroids = sample[np.linspace(0, len(sample) - 1, count).astype(int)].astype(np.float32)
@@ -138,8 +153,9 @@ def nearest(vectors: DataFrame, queries: str, count: int = 20, id_column: str =
         valid.distinct().withColumn("place", among_equals).where(F.col("place") <= count + 1).groupBy("vector").agg(F.array_sort(F.collect_list("id")).alias("ids")),
         "distinct-vectors",
     )
-    total = distinct.count()
-    sample = np.array([r["vector"] for r in distinct.select("vector").orderBy(F.xxhash64("vector")).limit(SAMPLE).collect()], dtype=np.float32)
+    longest = float(distinct.agg(F.max(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)))).first()[0])
+    sample = np.array([r["vector"] for r in distinct.select("vector").orderBy(F.xxhash64("vector")).limit(SAMPLE).collect()])
+    sample = lifted(sample, longest).astype(np.float32)
     centroids = fit_centroids(sample, min(MOST_LISTS, max(1, len(sample) // PER_LIST)))
     graph = neighbour_graph(centroids)
     usual = np.median([graph_search(sample[i : i + 1], centroids, graph, 1.0, 1e-6).min() for i in range(0, len(sample), 1 + len(sample) // 500)])
@@ -147,7 +163,7 @@ def nearest(vectors: DataFrame, queries: str, count: int = 20, id_column: str =
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, chosen = _lists(matrix(batch.column("vector")), *shared.value, REPLICATE, MOST_COPIES)
+            row, chosen = _lists(lifted(matrix(batch.column("vector")), longest), *shared.value, REPLICATE, MOST_COPIES)
             yield pa.record_batch([pa.array(chosen, pa.int32()), *batch.select(["vector", "ids"]).take(pa.array(row)).columns], ["list", "vector", "ids"])
 
     posted = stored(distinct.mapInArrow(post, "list int, vector array<double>, ids array<long>"), "posting-lists")
@@ -169,7 +185,7 @@ def nearest(vectors: DataFrame, queries: str, count: int = 20, id_column: str =
 
     def ask(batches: Iterator[pa.RecordBatch], ratio: float) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, chosen = _lists(matrix(batch.column("vector")), *shared.value, ratio, None)
+            row, chosen = _lists(aimed(matrix(batch.column("vector")), longest), *shared.value, ratio, None)
             groups = [(r, g, c) for r, c in zip(row.tolist(), chosen.tolist()) for g in pieces.get(c, ())]
             by_group: dict[tuple[int, int], list[int]] = {}
             for r, g, c in groups:
