@@ -5,12 +5,11 @@ yet; stored rows are never updated. Rows repeated inside one batch are all
 added. Keyless rows (NULL key) are matched null-safely on all their columns,
 so a keyless row is stored once however often it is replayed.
 
-Every filter is a ``left_anti`` equi-join. The stored side is reduced to its
-distinct keys first: that aggregate runs map-side, so a key stored a billion
-times ships once per partition, and its output is already hash-partitioned on
-the key, so the join adds no shuffle for it. Spark picks a broadcast when the
-distinct key set is measured small at run time (AQE), a sort-merge join
-otherwise, and splits a skewed incoming key (AQE skew join handles left anti).
+Every filter first keeps only the stored keys that the batch holds (a left semi
+join): Spark broadcasts a small batch, so the stored keys are cut down where they
+are scanned and never shuffled. An anti join then drops the batch's known rows. It
+compares a hash beside the key, which gives both sides an exchange of their own,
+so that adaptive execution can split a key that holds very many rows.
 """
 
 from __future__ import annotations
@@ -26,16 +25,22 @@ def anti_join_on_key(incoming: DataFrame, stored: DataFrame, key: str) -> DataFr
     Incoming rows with a NULL key are dropped; use ``new_rows_by_raw_key`` when
     NULL keys must be kept.
     """
-    keys = stored.select(key).where(F.col(key).isNotNull()).distinct()
-    return incoming.where(F.col(key).isNotNull()).join(keys, on=key, how="left_anti")
+    rows = incoming.where(F.col(key).isNotNull())
+    batch = rows.select(F.col(key).alias("__batch"))
+    known = stored.select(F.col(key).alias("__stored")).join(batch, F.col("__stored") == F.col("__batch"), "left_semi")
+    same = (F.col(key) == F.col("__stored")) & (F.xxhash64(F.col(key)) == F.xxhash64(F.col("__stored")))
+    return rows.join(known, same, "left_anti")
 
 
 def anti_join_null_safe(incoming: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Incoming rows equal to no stored row on all ``columns``, NULL equal to NULL."""
     cols = list(columns)
-    right = stored.select(*[F.col(c).alias(f"__stored_{c}") for c in cols]).distinct()
-    cond = [incoming[c].eqNullSafe(right[f"__stored_{c}"]) for c in cols]
-    return incoming.join(right, on=cond, how="left_anti")
+    batch = incoming.select(*[F.col(c).alias(f"__batch_{c}") for c in cols])
+    right = stored.select(*[F.col(c).alias(f"__stored_{c}") for c in cols])
+    known = right.join(batch, [F.col(f"__stored_{c}").eqNullSafe(F.col(f"__batch_{c}")) for c in cols], "left_semi")
+    same = [F.col(c).eqNullSafe(F.col(f"__stored_{c}")) for c in cols]
+    hashed = F.xxhash64(*cols) == F.xxhash64(*[f"__stored_{c}" for c in cols])
+    return incoming.join(known, [*same, hashed], "left_anti")
 
 
 def new_rows_by_raw_key(

@@ -12,7 +12,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from ledgerline.functions.checks import date_shape, decimal_shape, integer_shape, stripped
 from ledgerline.functions.cleaning import (
@@ -27,23 +27,15 @@ from ledgerline.spec import DATE, DECIMAL, INTEGER, ColumnSpec
 IS_VALID = "is_valid"
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Round-robin a scanned input over all cores when it has fewer partitions than cores.
-
-    Validation is CPU-bound per row; a small input stored as one Parquet row
-    group would otherwise be checked by a single task. Large inputs already
-    have many more partitions than cores and pass through unchanged. Call it
-    on a scan (optionally filtered or projected), never on a plan with a
-    shuffle: counting partitions would run the shuffle's stages.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
-
-
 def _text(df: DataFrame, name: str) -> Column:
     if isinstance(df.schema[name].dataType, StringType):
         return F.col(name)
-    return F.col(name).cast("string")
+    text = F.col(name).cast("string")
+    if not isinstance(df.schema[name].dataType, (DoubleType, FloatType)):
+        return text
+    # large and tiny numbers print with an exponent; write their digits out instead
+    digits = F.regexp_replace(F.col(name).cast("decimal(38,12)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.when(text.contains("E"), F.coalesce(digits, text)).otherwise(text)
 
 
 def _t(name: str) -> str:

@@ -48,6 +48,7 @@ def csv_file_ingest(spark: SparkSession, input_dir: str) -> DataFrame:
     wh.append("quarantine/csv_lines", csv.malformed_lines(lines), 1)
     result = runs.RunResult(1)
     runs.load_bronze(wh, csv.parse_lines(lines), 1, result)
+    runs.log_stage(wh, 1, "feed_lines", "bronze", result)
     return wh.rows_of_run("bronze", 1)
 
 

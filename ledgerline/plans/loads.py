@@ -41,7 +41,7 @@ def silver_validated(spark: SparkSession, input_dir: str) -> DataFrame:
     """First load of silver from the landed bronze table: valid rows, cleaned and typed."""
     spec = read_spec(spark, input_dir)
     wh = _warehouse(spark, "silver")
-    bronze = layers.normalized_batch(read_input(spark, input_dir, "txn_landed"), spread=True)
+    bronze = layers.normalized_batch(read_input(spark, input_dir, "txn_landed"))
     wh.append("silver", layers.silver_rows(bronze, spec), 0)
     return wh.read("silver")
 
@@ -50,7 +50,7 @@ def silver_quarantine(spark: SparkSession, input_dir: str) -> DataFrame:
     """First load of the error table: invalid landed rows as raw text, flagged and stamped."""
     spec = read_spec(spark, input_dir)
     wh = _warehouse(spark, "error")
-    bronze = layers.normalized_batch(read_input(spark, input_dir, "txn_landed"), spread=True)
+    bronze = layers.normalized_batch(read_input(spark, input_dir, "txn_landed"))
     wh.append("error", layers.error_rows(bronze, spec), 0)
     return wh.read("error")
 
@@ -80,6 +80,7 @@ def bronze_ingest(spark: SparkSession, input_dir: str) -> DataFrame:
     wh.append("bronze", layers.normalized_batch(read_input(spark, input_dir, "txn_landed")), 0)
     result = runs.RunResult(1)
     runs.load_bronze(wh, read_input(spark, input_dir, "txn_feed"), 1, result)
+    runs.log_stage(wh, 1, "txn_feed", "bronze", result)
     return wh.rows_of_run("bronze", 1)
 
 
@@ -160,10 +161,17 @@ def arrival_order(feed: DataFrame, load_runs: DataFrame) -> list[str]:
     return [r["src_file"] for r in files.orderBy(F.asc_nulls_last("first_run"), "src_file").collect()]
 
 
+def partitioned_by_file(feed: DataFrame) -> DataFrame:
+    """The feed stored with one partition per file, so that a run over one file reads that file's rows only."""
+    path = new_work_dir(feed.sparkSession, "feed-by-file")
+    feed.write.partitionBy("src_file").parquet(path)
+    return feed.sparkSession.read.schema(feed.schema).parquet(path)
+
+
 def daily_file_sequence(spark: SparkSession, input_dir: str) -> DataFrame:
     """Load the feed one file per run, in arrival order; the final customer insights."""
     wh, spec = seeded(spark, input_dir, "daily")
-    feed = read_input(spark, input_dir, "txn_feed")
+    feed = partitioned_by_file(read_input(spark, input_dir, "txn_feed"))
     for src_file in arrival_order(feed, read_input(spark, input_dir, "load_runs")):
         runs.refresh(wh, feed.where(F.col("src_file") == src_file), spec, label=src_file)
     return wh.read("customer_insights")
@@ -172,7 +180,7 @@ def daily_file_sequence(spark: SparkSession, input_dir: str) -> DataFrame:
 def replay_run_log(spark: SparkSession, input_dir: str) -> Warehouse:
     """Replay the loader's run log over the feed files, stopping runs where the log says they stopped."""
     wh, spec = seeded(spark, input_dir, "restart")
-    feed = read_input(spark, input_dir, "txn_feed")
+    feed = partitioned_by_file(read_input(spark, input_dir, "txn_feed"))
     feed_files = feed.select("src_file").distinct()
     log = read_input(spark, input_dir, "load_runs").join(feed_files, on="src_file", how="left_semi")
     ordered = log.select("run_id", "src_file", "stage_reached").orderBy("started_at", "run_id").collect()

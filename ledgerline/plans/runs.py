@@ -41,7 +41,7 @@ FINISHED = ("reports", "skipped")
 ROUTED = ("silver", "star", "reports", "skipped")
 STARRED = ("star", "reports", "skipped")
 TABLES = ("bronze", "silver", "error", "dim_product", "facts", "customer_insights", "customer_monthly_totals")
-RUN_LOG_SCHEMA = "run_id bigint, source_run bigint, label string, stage string, new_rows bigint, logged_at timestamp"
+RUN_LOG_SCHEMA = "run_id bigint, source_run bigint, label string, stage string, incoming_rows bigint, stored_rows bigint, new_rows bigint, logged_at timestamp"
 
 
 @dataclass
@@ -55,8 +55,10 @@ class RunResult:
     added: dict[str, int] = field(default_factory=dict)
 
 
-def _log(wh: Warehouse, run_id: int, label: str | None, stage: str, new_rows: int | None, source_run: int | None = None) -> None:
-    row = [(run_id, source_run, label, stage, new_rows, dt.datetime.now(dt.timezone.utc))]
+def log_stage(wh: Warehouse, run_id: int, label: str | None, stage: str, result: RunResult | None, source_run: int | None = None) -> None:
+    """Log a stage, with the load's incoming, previously stored and new rows once they are known."""
+    counts = (result.incoming_rows, result.stored_rows, result.new_rows) if result else (None, None, None)
+    row = [(run_id, source_run, label, stage, *counts, dt.datetime.now(dt.timezone.utc))]
     wh.append("runs", wh.spark.createDataFrame(row, RUN_LOG_SCHEMA), run_id)
 
 
@@ -164,11 +166,11 @@ def refresh(
     state = log_state(wh)
     run_id = state.next_run
     result = RunResult(run_id)
-    _log(wh, run_id, label, "started", None, source_run)
+    log_stage(wh, run_id, label, "started", None, source_run)
 
     def stop(stage: str) -> RunResult:
         result.stage_reached = stage
-        _log(wh, run_id, label, stage, result.new_rows, source_run)
+        log_stage(wh, run_id, label, stage, result, source_run)
         return result
 
     load_bronze(wh, feed, run_id, result)
@@ -178,11 +180,13 @@ def refresh(
     if stop_after == "bronze":
         return stop("bronze")
 
-    load_silver_and_error(wh, spec, run_id, run_time, result, state.routed_upto)
+    # a target that a failed run left missing is loaded from everything upstream
+    routed_upto = state.routed_upto if wh.exists("silver") and wh.exists("error") else -1
+    load_silver_and_error(wh, spec, run_id, run_time, result, routed_upto)
     if stop_after == "silver":
         return stop("silver")
 
-    load_star(wh, run_id, result, state.starred_upto)
+    load_star(wh, run_id, result, state.starred_upto if wh.exists("dim_product") and wh.exists("facts") else -1)
     if stop_after == "star":
         return stop("star")
 
@@ -198,7 +202,7 @@ def seed(
     run_id: int = 0,
 ) -> None:
     """First load of every layer from an existing bronze table (``landed``)."""
-    bronze = layers.normalized_batch(landed, spread=True)
+    bronze = layers.normalized_batch(landed)
     wh.append("bronze", bronze, run_id)
     flagged = layers.routed(wh.read("bronze"), spec).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -210,7 +214,7 @@ def seed(
     wh.append("dim_product", layers.dim_rows(silver), run_id)
     wh.append("facts", layers.fact_rows(wh.read("silver")), run_id)
     rebuild_reports(wh)
-    _log(wh, run_id, "seed", "reports", None)
+    log_stage(wh, run_id, "seed", "reports", None)
 
 
 def full_rebuild(wh: Warehouse, spec: ColumnSpec = TRANSACTION_SPEC, run_time: dt.datetime = layers.LATER_LOAD_TIME) -> int:
@@ -221,13 +225,17 @@ def full_rebuild(wh: Warehouse, spec: ColumnSpec = TRANSACTION_SPEC, run_time: d
     from itself. Both reports are rebuilt from the new facts. Returns the run id.
     """
     run_id = next_run_id(wh)
-    _log(wh, run_id, "full rebuild", "started", None)
-    wh.replace("silver", layers.silver_rows(wh.read("bronze"), spec), run_id)
-    wh.replace("error", layers.error_rows(wh.read("bronze"), spec, run_time), run_id)
+    log_stage(wh, run_id, "full rebuild", "started", None)
+    flagged = layers.routed(wh.read("bronze"), spec).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        wh.replace("silver", layers.silver_from_routed(flagged, None, spec), run_id)
+        wh.replace("error", layers.error_from_routed(flagged, None, run_time), run_id)
+    finally:
+        flagged.unpersist()
     wh.replace("dim_product", layers.dim_rows(wh.read("silver")), run_id)
     wh.replace("facts", layers.fact_rows(wh.read("silver")), run_id)
     rebuild_reports(wh)
-    _log(wh, run_id, "full rebuild", "reports", None)
+    log_stage(wh, run_id, "full rebuild", "reports", None)
     return run_id
 
 

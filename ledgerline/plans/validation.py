@@ -29,12 +29,12 @@ DECIMAL_COLUMNS = ["price", "tax"]
 
 def normalized_feed(spark: SparkSession, input_dir: str) -> DataFrame:
     """txn_feed with missing-value tokens turned into NULL in the eight CSV columns."""
-    return normalize_nulls(routing.spread(read_input(spark, input_dir, "txn_feed")), TRANSACTION_COLUMNS)
+    return normalize_nulls(read_input(spark, input_dir, "txn_feed"), TRANSACTION_COLUMNS)
 
 
 def _both_tables(spark: SparkSession, input_dir: str, columns: list[str]) -> DataFrame:
-    feed = normalize_nulls(routing.spread(read_input(spark, input_dir, "txn_feed").select(*columns)))
-    landed = normalize_nulls(routing.spread(read_input(spark, input_dir, "txn_landed").select(*columns)))
+    feed = normalize_nulls(read_input(spark, input_dir, "txn_feed").select(*columns))
+    landed = normalize_nulls(read_input(spark, input_dir, "txn_landed").select(*columns))
     return feed.unionByName(landed)
 
 
@@ -75,7 +75,7 @@ def _reshaped(spark: SparkSession, input_dir: str):
     spec = read_spec(spark, input_dir, "reshaped")
     batch = read_input(spark, input_dir, "feed_reshaped")
     strings = [f.name for f in batch.schema.fields if isinstance(f.dataType, StringType) and f.name != "src_file"]
-    return spec, normalize_nulls(routing.spread(batch), strings)
+    return spec, normalize_nulls(batch, strings)
 
 
 def spec_driven_validation(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -138,7 +138,7 @@ def ignored_corrections(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _file_day(src_file: F.Column) -> F.Column:
-    return F.to_date(F.regexp_extract(src_file, r"(^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})/", 2), "yyyy-MM-dd")
+    return F.try_to_date(F.regexp_extract(src_file, r"(^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})/", 2), "yyyy-MM-dd")
 
 
 def late_arrivals(spark: SparkSession, input_dir: str) -> DataFrame:

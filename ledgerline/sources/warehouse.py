@@ -18,6 +18,11 @@ refused when the batch's columns differ from the target's (schema drift).
 Row counts of a write are taken with an ``Observation`` during the write
 itself, never by evaluating the batch a second time.
 
+Every table folder holds numbered versions, and the newest one that a write has
+completed (Spark marks it) is the table. A replacement is written beside the old
+version and takes over when it is complete; a first write that fails leaves no
+table. Superseded versions stay until the storage's own clean-up expires them.
+
 Parquet has no transactions: one writer per warehouse is assumed. Each write
 commits its files at job end, so an executor lost mid-write only reruns tasks.
 """
@@ -46,11 +51,15 @@ APPENDED = ("bronze", "silver", "error", "dim_product", "facts")
 REBUILT = ("customer_insights", "customer_monthly_totals")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on its file system (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+def versions(spark: SparkSession, path: str) -> dict[int, bool]:
+    """The versions below a table's folder, and whether each is complete."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return {}
+    found = [s.getPath() for s in files.listStatus(folder) if s.getPath().getName().startswith("version-")]
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return {int(p.getName().removeprefix("version-")): files.exists(marker(p, "_SUCCESS")) for p in found}
 
 
 class Warehouse:
@@ -63,12 +72,18 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{TABLE_FOLDERS.get(name, name)}"
 
+    def _current(self, name: str) -> str | None:
+        """Folder of the newest complete version."""
+        complete = [n for n, done in versions(self.spark, self.path(name)).items() if done]
+        return f"{self.path(name)}/version-{max(complete)}" if complete else None
+
+    def _next(self, name: str) -> str:
+        return f"{self.path(name)}/version-{max(versions(self.spark, self.path(name)), default=0) + 1}"
+
     def read_stored(self, name: str) -> DataFrame | None:
         """The table with its bookkeeping columns, or None when it does not exist."""
-        path = self.path(name)
-        if not path_exists(self.spark, path):
-            return None
-        return self.spark.read.parquet(path)
+        path = self._current(name)
+        return None if path is None else self.spark.read.parquet(path)
 
     def read(self, name: str) -> DataFrame | None:
         """The table's data columns, or None when it does not exist."""
@@ -114,19 +129,19 @@ class Warehouse:
         columns = [c for c in stored.columns if c != LOAD_RUN] if stored is not None else batch.columns
         obs = Observation(f"append_{uuid.uuid4().hex}")
         out = batch.select(*columns, F.lit(run_id).cast("bigint").alias(LOAD_RUN))
-        out.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(self.path(name))
+        out.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(self._current(name) or self._next(name))
         return int(obs.get["rows"])
 
     def replace(self, name: str, table: DataFrame, run_id: int | None = None) -> int:
         """Replace a table in full, taking on the query's current columns.
 
-        The new rows must not be read from the table being replaced. With
+        The old rows stay the table until all new ones are written. With
         ``run_id`` the rows are tagged like appended rows.
         """
         obs = Observation(f"replace_{uuid.uuid4().hex}")
         if run_id is not None:
             table = table.withColumn(LOAD_RUN, F.lit(run_id).cast("bigint"))
-        table.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(self.path(name))
+        table.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(self._next(name))
         return int(obs.get["rows"])
 
     def fingerprint(self, name: str) -> tuple[int, int]:

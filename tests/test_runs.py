@@ -4,11 +4,14 @@ import tempfile
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from ledgerline.operators import reports
-from ledgerline.plans import runs
+from ledgerline.operators.routing import clean_by_spec
+from ledgerline.plans import layers, runs
 from ledgerline.sources.drift import SchemaDriftError
 from ledgerline.sources.warehouse import Warehouse
-from ledgerline.spec import TRANSACTION_COLUMNS
+from ledgerline.spec import TRANSACTION_COLUMNS, ColumnSpec
 
 SCHEMA = ", ".join(f"{c} string" for c in (*TRANSACTION_COLUMNS, "src_file"))
 
@@ -139,3 +142,48 @@ def test_hot_customer_holding_a_third_of_rows(spark, wh):
     ins = {r["customer_id"]: r for r in wh.read("customer_insights").collect()}
     assert ins[7734]["total_transactions"] == 300 and ins[7734]["favorite_product_id"] == 100
     assert str(ins[7734]["total_spent"]) == "300.000000" and len(ins) == 51
+
+
+def _failing(rows):
+    """The rows, with a column that cannot be computed."""
+    return rows.withColumn(rows.columns[0], F.raise_error(F.lit("made-up failure")).cast(rows.schema[0].dataType))
+
+
+@pytest.mark.parametrize("module,step", [(layers, "silver_from_routed"), (layers, "fact_rows"), (reports, "customer_insights")])
+def test_rerun_completes_a_run_whose_write_failed(spark, wh, monkeypatch, module, step):
+    feed = batch(spark, [row("1"), row("2", cust="502"), row("3", price="abc")])
+    working = getattr(module, step)
+    monkeypatch.setattr(module, step, lambda *a, **k: _failing(working(*a, **k)))
+    with pytest.raises(Exception, match="made-up failure"):
+        runs.refresh(wh, feed)
+    monkeypatch.undo()
+    runs.refresh(wh, feed)
+    undisturbed = Warehouse(spark, wh.root + "-undisturbed")
+    runs.refresh(undisturbed, feed)
+    assert {t: wh.fingerprint(t) for t in runs.TABLES} == {t: undisturbed.fingerprint(t) for t in runs.TABLES}
+
+
+def test_failed_rebuild_keeps_the_old_table(spark, wh, monkeypatch):
+    runs.refresh(wh, batch(spark, [row("1"), row("2")]))
+    before = wh.fingerprint("silver")
+    working = layers.silver_from_routed
+    monkeypatch.setattr(layers, "silver_from_routed", lambda *a: _failing(working(*a)))
+    with pytest.raises(Exception, match="made-up failure"):
+        runs.full_rebuild(wh)
+    monkeypatch.undo()
+    assert wh.fingerprint("silver") == before
+    runs.refresh(wh, batch(spark, [row("3")]))
+    assert wh.count("silver") == 3 and wh.count("facts") == 3
+
+
+def test_run_log_has_all_three_counts(spark, wh):
+    runs.refresh(wh, batch(spark, [row("1"), row("2")]))
+    runs.refresh(wh, batch(spark, [row("2"), row("3")]))
+    last = wh.read("runs").where("run_id = 2 AND stage = 'reports'").first()
+    assert (last["incoming_rows"], last["stored_rows"], last["new_rows"]) == (2, 2, 1)
+
+
+def test_large_doubles_keep_their_digits(spark):
+    rows = spark.createDataFrame([(12345678.0, 12345678.5), (2.5, 0.0001), (float("nan"), 1e9)], "n double, x double")
+    cleaned = clean_by_spec(rows, ColumnSpec((("n", "integer"), ("x", "decimal")))).collect()
+    assert [(r["n"], float(r["x"])) for r in cleaned] == [(12345678, 12345678.5), (None, 0.0001), (None, 1e9)]
