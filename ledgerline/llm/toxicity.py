@@ -7,9 +7,11 @@ come from models fitted without the document at hand (out-of-fold), so a later
 model learns how far to trust them.
 
 The models are fitted on at most ``sample`` labelled documents, picked by a hash
-of their id, and then score every whole text. Null and empty texts score the
+of their id, and then score every whole text. Word counts stay in Spark; only the
+chosen words and the sample's counts of them reach the driver. Null and empty texts score the
 base rate and are not rejected by it; each input row gives one result row. With
-no labelled document of a category, or only such, its probability is constant.
+no labelled document of a category, or only such, its probability is constant;
+without any labels it is close to zero.
 """
 
 from __future__ import annotations
@@ -19,9 +21,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.tables import stored
 from ledgerline.llm.words import LOWER, flat_words, slices
 
 SAMPLE = 8000
@@ -62,21 +66,27 @@ def _counts(buckets: np.ndarray, bounds: np.ndarray, words: np.ndarray) -> np.nd
     return np.log1p(np.bincount(doc * len(words) + found[at], minlength=n * len(words)).reshape(n, len(words)))
 
 
-def telling_words(buckets: np.ndarray, bounds: np.ndarray, y: np.ndarray, count: int = FEATURES) -> np.ndarray:
-    """The words whose share of documents differs most surely between the two classes."""
-    doc = np.repeat(np.arange(len(y)), np.diff(bounds))
-    once = np.unique(doc * _BUCKETS + buckets)
-    positive = y[once // _BUCKETS] > 0
-    with_word = [np.bincount(once[side] % _BUCKETS, minlength=_BUCKETS) for side in (positive, ~positive)]
-    n1, n0 = max(y.sum(), 1), max((1 - y).sum(), 1)
-    share = (with_word[0] + with_word[1]) / (n1 + n0)
-    spread = np.sqrt(np.maximum(share * (1 - share), 1e-12) * (1 / n1 + 1 / n0))
-    z = np.abs(with_word[0] / n1 - with_word[1] / n0) / spread * (with_word[0] + with_word[1] >= 5)
-    return np.sort(np.argsort(-z, kind="stable")[:count])
+def telling_words(texts: DataFrame, categories: int, count: int = FEATURES) -> list[np.ndarray]:
+    """For each category the words whose share of documents differs most surely between its two classes."""
+    positives = [F.sum(F.col("y")[i]).alias(f"positive_{i}") for i in range(categories)]
+    total = texts.agg(F.count("*").alias("documents"), *positives).first()
+    seen = texts.select("y", F.explode(F.array_distinct("words")).alias("word"))
+    words = stored(seen.groupBy("word").agg(F.count("*").alias("documents"), *positives).where("documents >= 5"), "word-counts")
+    share, chosen = F.col("documents") / max(total["documents"], 1), []
+    for i in range(categories):
+        with_word, n1 = F.col(f"positive_{i}"), total[f"positive_{i}"] or 0.0
+        n1, n0 = max(n1, 1.0), max(total["documents"] - n1, 1.0)
+        spread = F.sqrt(F.greatest(share * (1 - share), F.lit(1e-12)) * (1 / n1 + 1 / n0))
+        z = F.abs(with_word / n1 - (F.col("documents") - with_word) / n0) / spread
+        best = words.orderBy(z.desc(), "word").limit(count).select("word").collect()
+        chosen.append(np.sort(np.array([r["word"] for r in best], dtype=np.int64)))
+    return chosen
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, rounds: int = 15) -> np.ndarray:
-    """Weights and constant of a logistic regression, by Newton's method with a quadratic penalty."""
+    """Weights and constant of a logistic regression, by Newton's method with a quadratic penalty; without rows, close to never."""
+    if not len(x):
+        return np.append(np.zeros(x.shape[1]), -50.0)
     x = np.column_stack([x, np.ones(len(x))])
     w = np.zeros(x.shape[1])
     ridge = np.full(x.shape[1], penalty)
@@ -94,22 +104,30 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], sample:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             buckets, first = _word_buckets(part.column("text"))
-            held = [buckets[a:b].tobytes() for a, b in zip(first, first[1:])]
-            yield pa.record_batch([part.column("y"), pa.array(held, pa.binary())], ["y", "words"])
+            held = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(buckets, pa.int32()))
+            yield pa.record_batch([part.column("y"), held], ["y", "words"])
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = batch.column("words")
+            bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(held))])
+            x = np.column_stack([_counts(held.flatten().to_numpy(), bounds, words) for words in chosen_words])
+            yield pa.record_batch([batch.column("text_hash"), batch.column("y"), pa.array([r.tobytes() for r in x], pa.binary())], ["text_hash", "y", "x"])
 
     y_columns = F.array(*[F.col(c).cast("double") for c in categories])
     chosen = labels.dropna().select("doc_id", y_columns.alias("y")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("y", "text").mapInArrow(read, "y array<double>, words binary")
-    distinct = {r["words"]: r["y"] for r in rows.toLocalIterator()}  # copies would count as independent evidence
-    held = sorted(distinct)
-    y = np.array([distinct[k] for k in held]).reshape(len(held), len(categories))
-    buckets = np.frombuffer(b"".join(held), dtype=np.int32)
-    bounds = np.concatenate([[0], np.cumsum([len(k) // 4 for k in held])]).astype(np.int64)
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("y", "text").mapInArrow(read, "y array<double>, words array<int>")
+    texts = stored(rows.groupBy("words").agg(F.max("y").alias("y")), "labelled-texts")  # copies would count as independent evidence
+    chosen_words = telling_words(texts, len(categories))
+    measured = texts.select(F.xxhash64("words").alias("text_hash"), "y", "words").mapInArrow(measure, "text_hash long, y array<double>, x binary")
+    held = sorted(measured.collect())  # at most ``sample`` rows of FEATURES numbers a category
+    y = np.array([r["y"] for r in held]).reshape(len(held), len(categories))
+    counts = np.frombuffer(b"".join(r["x"] for r in held)).reshape(len(held), sum(map(len, chosen_words)))
+    ends = np.cumsum([len(words) for words in chosen_words])
     fold = np.arange(len(held)) % FOLDS
     earlier, chain = np.zeros((len(held), 0)), []
-    for i in range(len(categories)):
-        words = telling_words(buckets, bounds, y[:, i])
-        x = np.column_stack([_counts(buckets, bounds, words), earlier])
+    for i, words in enumerate(chosen_words):
+        x = np.column_stack([counts[:, ends[i] - len(words) : ends[i]], earlier])
         chain.append(Model(words, fit_logistic(x, y[:, i])))
         unseen = np.zeros(len(held))
         for f in range(FOLDS):
