@@ -10,7 +10,8 @@ shingle, so enumerating its subsets that leave out one part gives them a common
 signature. Sets of a few shingles leave out single shingles instead.
 
 Equal sets count as one. Sets that meet in a signature are compared: first each
-with three pivots of its group, then, where a group still spans several components,
+with three pivots of its group, chosen by id and hash so that overlapping groups choose
+the same ones and repeat few pairs; then, where a group still spans several components,
 members of different components. A sketch with one bit of parity per few
 shingles rules out nearly all false meetings, such as texts that share a licence: two sets
 differ in at least as many shingles as their sketches in bits. What passes is
@@ -317,8 +318,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         "distinct-sets",
     )
     groups = met.where("members IS NOT NULL").select("members")
-    pivot = F.explode(F.array(F.lit(0), F.floor(F.size("members") / 2), F.size("members") - 1).cast("array<int>")).alias("pivot")
-    pairs = groups.select("members", pivot).select(F.get("members", F.col("pivot")).alias("x"), F.explode("members").alias("y")).where("x != y")
+    hashed = F.transform("members", lambda m: F.struct(F.xxhash64(m).alias("hash"), m.alias("set_id")))
+    pivot = F.explode(F.array_distinct(F.array(F.array_min("members"), F.array_max("members"), F.array_min(hashed)["set_id"])))
+    pairs = groups.select("members", pivot.alias("x")).select("x", F.explode("members").alias("y")).where("x != y")
     pivots = pairs.select(F.least("x", "y").alias("set_a"), F.greatest("x", "y").alias("set_b")).distinct()
     links = stored(_linked(docs, _plausible(pivots, sets, percent), percent), "links")
     found = components(links)
