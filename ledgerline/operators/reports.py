@@ -11,7 +11,7 @@ needed and ties go to the smallest product id.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 MONEY_SUM = "decimal(28,6)"
 MEAN_PRICE = "decimal(19,2)"
@@ -103,6 +103,31 @@ def monthly_totals_all_customers(facts: DataFrame) -> DataFrame:
     )
 
 
+def customer_cohort_retention(facts: DataFrame) -> DataFrame:
+    """Per month of first purchase and number of months since: customers who bought, and their spend.
+
+    Facts are summed to one row per customer and month first, so a window over a
+    customer holds at most one row a month however many facts the customer has.
+    """
+    month = F.year("transaction_date") * 12 + F.month("transaction_date") - 1
+    monthly = facts.where("transaction_date IS NOT NULL").groupBy("customer_id", month.alias("month")).agg(F.sum("price").alias("spent"))
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    by_age = (
+        monthly.withColumn("cohort", first)
+        .groupBy("cohort", (F.col("month") - F.col("cohort")).alias("months_since"))
+        .agg(F.count(F.lit(1)).alias("active_customers"), F.sum("spent").cast("decimal(28,6)").alias("total_spent"))
+    )
+    whole = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort"))
+    return by_age.select(
+        F.floor(F.col("cohort") / 12).cast("int").alias("cohort_year"),
+        (F.col("cohort") % 12 + 1).alias("cohort_month"),
+        "months_since",
+        whole.alias("cohort_customers"),
+        "active_customers",
+        "total_spent",
+    )
+
+
 def favourite_product_ties(quantities: DataFrame) -> DataFrame:
     """Customers whose largest product quantity is reached by two or more products.
 

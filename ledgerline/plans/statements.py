@@ -279,6 +279,19 @@ MONTHLY_TOTALS_ALL_CUSTOMERS_SQL = _with(
 FROM facts_after GROUP BY 1, 2"""
 )
 
+CUSTOMER_COHORT_RETENTION_SQL = _with(
+    """SELECT CAST(year(c.cohort) AS INTEGER) AS cohort_year, CAST(month(c.cohort) AS INTEGER) AS cohort_month,
+       CAST(date_diff('month', c.cohort, date_trunc('month', f.transaction_date)) AS INTEGER) AS months_since,
+       ANY_VALUE(c.cohort_customers) AS cohort_customers, COUNT(DISTINCT f.customer_id) AS active_customers,
+       CAST(SUM(f.price) AS DECIMAL(28,6)) AS total_spent
+FROM facts_after f JOIN (
+  SELECT customer_id, cohort, COUNT(*) OVER (PARTITION BY cohort) AS cohort_customers FROM (
+    SELECT customer_id, date_trunc('month', MIN(transaction_date)) AS cohort
+    FROM facts_after WHERE transaction_date IS NOT NULL GROUP BY customer_id)
+) c USING (customer_id)
+WHERE f.transaction_date IS NOT NULL GROUP BY 1, 2, 3"""
+)
+
 TOP_CUSTOMERS_BY_SPEND_SQL = _with(
     f"""SELECT CAST(ROW_NUMBER() OVER (ORDER BY total_spent DESC, customer_id ASC) AS INTEGER) AS spend_rank,
        customer_id, total_spent
