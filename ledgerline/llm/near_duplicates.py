@@ -10,8 +10,9 @@ shingle, so enumerating its subsets that leave out one part gives them a common
 signature. Sets of a few shingles leave out single shingles instead.
 
 Equal sets count as one. Sets that meet in a signature are compared: first each
-with three pivots of its group, then, where a group still spans several components,
-members of different components. A sketch with one bit of parity per few
+with one pivot of its group; where the group then spans several components, with
+two further pivots of other components; and where it still does, all members of
+different components. A sketch with one bit of parity per few
 shingles rules out nearly all false meetings, such as texts that share a licence: two sets
 differ in at least as many shingles as their sketches in bits. What passes is
 compared exactly, by the whole texts. Signatures, links and components stay
@@ -307,6 +308,18 @@ def _across(members: DataFrame, percent: int, part: int = 2000) -> DataFrame:
     return dealt.groupBy("cell", "low", "high").applyInArrow(compare, "a long, b long, set_a long, set_b long").distinct()
 
 
+def _open_groups(groups: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Members (number, set_id, component, pivots) of the groups that span several components.
+
+    ``pivots`` holds the middle and the last member of the group, with their components.
+    """
+    members = groups.select("number", F.size("members").alias("size"), F.posexplode("members").alias("place", "set_id"))
+    placed = members.join(labelled.select("set_id", "component"), "set_id")
+    chosen = F.when(F.col("place").isin(F.col("size") - 1, F.floor(F.col("size") / 2)), F.struct("set_id", "component"))
+    span = placed.groupBy("number").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.collect_list(chosen).alias("pivots"))
+    return placed.join(span.where("low != high"), "number").select("number", "set_id", "component", "pivots")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Per input row: doc_id, n_shingles, and component_id, the smallest doc_id reachable over links."""
     met = stored(_meetings(docs), "shingle-sets")
@@ -317,21 +330,27 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         "distinct-sets",
     )
     groups = met.where("members IS NOT NULL").select("members")
-    pivot = F.explode(F.array(F.lit(0), F.floor(F.size("members") / 2), F.size("members") - 1).cast("array<int>")).alias("pivot")
-    pairs = groups.select("members", pivot).select(F.get("members", F.col("pivot")).alias("x"), F.explode("members").alias("y")).where("x != y")
-    pivots = pairs.select(F.least("x", "y").alias("set_a"), F.greatest("x", "y").alias("set_b")).distinct()
-    links = stored(_linked(docs, _plausible(pivots, sets, percent), percent), "links")
-    found = components(links)
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        ordered = pairs.select(F.least("x", "y").alias("set_a"), F.greatest("x", "y").alias("set_b")).distinct()
+        return stored(_linked(docs, _plausible(ordered, sets, percent), percent), "links")
 
     def labelled() -> DataFrame:
         return sets.join(found, sets["first"] == found["id"], "left").withColumn("component", F.coalesce("component", "first")).drop("id")
 
+    found = components(linked(groups.select(F.get("members", F.lit(0)).alias("x"), F.explode("members").alias("y")).where("x != y")))
+
     large = stored(groups.where(F.size("members") > 2).distinct().withColumn("number", F.monotonically_increasing_id()), "large-groups")
-    placed = large.select("number", F.explode("members").alias("set_id")).join(labelled().drop("sketch", "first", "size"), "set_id")
-    spread = placed.groupBy("number").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    across = stored(_across(placed.join(spread.select("number"), "number").join(sets, "set_id"), percent), "open-pairs")
+    apart = _open_groups(large, labelled())
+    others = F.explode(F.filter("pivots", lambda p: p["component"] != F.col("component")))
+    further = linked(apart.select(F.col("set_id").alias("y"), others.alias("pivot")).select("y", F.col("pivot.set_id").alias("x")))
+    if further.head(1):
+        found = components(found.union(further))
+
+    apart = _open_groups(large, labelled()).select("number", "set_id", "component")
+    across = stored(_across(apart.join(sets, "set_id"), percent), "open-pairs")
     if across.head(1):
-        found = components(links.union(_linked(docs, across, percent)))
+        found = components(found.union(_linked(docs, across, percent)))
 
     joined = rows.select("doc_id", "n_shingles", "set_id").join(labelled().select("set_id", "component"), "set_id", "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
