@@ -268,8 +268,11 @@ def _plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _across(members: DataFrame, percent: int, part: int = 2000) -> DataFrame:
     """Plausible pairs (a, b, set_a, set_b) of different components that share a group.
 
-    Rows are (number, component, set_id, first, size, sketch). A group of more
+    Rows are (number, high, component, set_id, first, size, sketch). A group of more
     than ``part`` members is cut into parts by a hash, and each two parts meet in a task of their own.
+    Smaller groups meet by their largest component: groups that overlap mostly have the same one,
+    and a task names a pair once, however many of its groups hold it. Where very many
+    rows have one largest component, their groups are dealt to several tasks.
     """
 
     def compare(key: tuple, table: pa.Table) -> pa.Table:
@@ -300,24 +303,28 @@ def _across(members: DataFrame, percent: int, part: int = 2000) -> DataFrame:
     count = members.groupBy("number").agg(F.ceil(F.count("*") / part).cast("int").alias("parts"))
     side = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
     cells = partitions(members) * 4
+    tasks = members.groupBy("high").agg(F.ceil(F.count("*") / (10 * part)).alias("tasks"))
+    place = F.xxhash64("high", F.pmod(F.xxhash64("number"), F.col("tasks")))
     dealt = (
-        members.join(count, "number").withColumn("side", side).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        members.join(count, "number").join(tasks.withColumnRenamed("high", "largest"), F.col("high") == F.col("largest"))
+        .withColumn("place", F.pmod(place, F.lit(cells))).withColumn("side", side).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .withColumn("low", F.least("side", "other")).withColumn("high", F.greatest("side", "other"))
-        .withColumn("cell", F.when(F.col("parts") > 1, F.xxhash64("number")).otherwise(F.pmod(F.xxhash64("number"), F.lit(cells))))
+        .withColumn("cell", F.when(F.col("parts") > 1, F.xxhash64("number")).otherwise(F.col("place")))
     )
     return dealt.groupBy("cell", "low", "high").applyInArrow(compare, "a long, b long, set_a long, set_b long").distinct()
 
 
 def _open_groups(groups: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Members (number, set_id, component, pivots) of the groups that span several components.
+    """Members (number, set_id, component, high, pivots) of the groups that span several components.
 
-    ``pivots`` holds the middle and the last member of the group, with their components.
+    ``high`` is the largest component of the group, and ``pivots`` holds its middle
+    and its last member, with their components.
     """
     members = groups.select("number", F.size("members").alias("size"), F.posexplode("members").alias("place", "set_id"))
     placed = members.join(labelled.select("set_id", "component"), "set_id")
     chosen = F.when(F.col("place").isin(F.col("size") - 1, F.floor(F.col("size") / 2)), F.struct("set_id", "component"))
     span = placed.groupBy("number").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.collect_list(chosen).alias("pivots"))
-    return placed.join(span.where("low != high"), "number").select("number", "set_id", "component", "pivots")
+    return placed.join(span.where("low != high"), "number").select("number", "set_id", "component", "high", "pivots")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -347,7 +354,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     if further.head(1):
         found = components(found.union(further))
 
-    apart = _open_groups(large, labelled()).select("number", "set_id", "component")
+    apart = _open_groups(large, labelled()).drop("pivots")
     across = stored(_across(apart.join(sets, "set_id"), percent), "open-pairs")
     if across.head(1):
         found = components(found.union(_linked(docs, across, percent)))
