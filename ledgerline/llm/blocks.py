@@ -22,7 +22,7 @@ def range_number(column: Column, bounds: list[float]) -> Column:
         return F.lit(0)
     width = isqrt(len(bounds)) + 1
     groups = [bounds[i : i + width] for i in range(0, len(bounds), width)]
-    below = lambda array: F.size(F.filter(array, lambda b: b < column))
+    below = lambda array: F.size(F.filter(array, lambda b: b < column))
     full = F.greatest(below(F.lit([g[0] for g in groups])) - 1, F.lit(0))
     return full * width + below(F.get(F.array(*[F.lit(g) for g in groups]), full))
 

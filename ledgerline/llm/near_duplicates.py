@@ -199,8 +199,8 @@ def _meetings(docs: DataFrame) -> DataFrame:
             )
 
     def meet(key: tuple, table: pa.Table) -> pa.Table:
-        joined = lambda c, kind: np.frombuffer(b"".join(table.column(c).to_pylist()), dtype=kind)
-        none = lambda n, kind: pa.nulls(n, kind)
+        joined = lambda c, kind: np.frombuffer(b"".join(table.column(c).to_pylist()), dtype=kind)
+        none = lambda n, kind: pa.nulls(n, kind)
         if key[0].as_py() < 0:
             doc, size, ids, known = np.concatenate(
                 [np.frombuffer(b, dtype=np.int64).reshape(4, -1) for b in table.column("ids").to_pylist()], axis=1
@@ -300,14 +300,14 @@ def _across(members: DataFrame, percent: int, part: int = 2000) -> DataFrame:
         columns = np.array(sorted(out), dtype=np.int64).reshape(-1, 4).T
         return pa.table([pa.array(c) for c in columns], ["a", "b", "set_a", "set_b"])
 
-    count = members.groupBy("number").agg(F.ceil(F.count("*") / part).cast("int").alias("parts"))
-    side = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
     cells = partitions(members) * 4
-    tasks = members.groupBy("high").agg(F.ceil(F.count("*") / (10 * part)).alias("tasks"))
-    place = F.xxhash64("high", F.pmod(F.xxhash64("number"), F.col("tasks")))
+    groups = members.groupBy("number").agg(F.count("*").alias("rows"), F.first("high").alias("largest"))
+    tasks = groups.groupBy("largest").agg(F.ceil(F.sum("rows") / (10 * part)).alias("tasks"))
+    place = F.pmod(F.xxhash64("largest", F.pmod(F.xxhash64("number"), F.col("tasks"))), F.lit(cells))
+    counted = groups.join(tasks, "largest").select("number", F.ceil(F.col("rows") / part).cast("int").alias("parts"), place.alias("place"))
+    side = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
     dealt = (
-        members.join(count, "number").join(tasks.withColumnRenamed("high", "largest"), F.col("high") == F.col("largest"))
-        .withColumn("place", F.pmod(place, F.lit(cells))).withColumn("side", side).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        members.join(counted, "number").withColumn("side", side).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .withColumn("low", F.least("side", "other")).withColumn("high", F.greatest("side", "other"))
         .withColumn("cell", F.when(F.col("parts") > 1, F.xxhash64("number")).otherwise(F.col("place")))
     )

@@ -42,7 +42,7 @@ def document_quality(spark: SparkSession, input_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, input_dir: str) -> DataFrame:
     """Counts and positions of secrets in every document, weak ones where their counterparts occur."""
     found = find_secrets(_table(spark, input_dir, "documents"))
-    count = lambda kind: F.size(F.filter("strong", lambda s: s["kind"] == kind)).cast("long")
+    count = lambda kind: F.size(F.filter("strong", lambda s: s["kind"] == kind)).cast("long")
     ordered = F.array_sort(F.transform(F.concat("strong", "linked"), lambda s: F.struct(s["start"], s["kind"], s["end"])))
     label = F.transform(ordered, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
     return found.select(

@@ -167,7 +167,7 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
 def redacted(docs: DataFrame, mark: str = "[secret]", reach: int = REACH) -> DataFrame:
     """The same rows and columns, with every secret in ``text`` replaced by the mark."""
     found = find_secrets(docs, reach).withColumn("spans", F.concat("strong", "linked")).where(F.size("spans") > 0)
-    inside = lambda s, o: (o["start"] <= s["start"]) & (o["end"] >= s["end"]) & (o["end"] - o["start"] > s["end"] - s["start"])
+    inside = lambda s, o: (o["start"] <= s["start"]) & (o["end"] >= s["end"]) & (o["end"] - o["start"] > s["end"] - s["start"])
     outer = F.filter("spans", lambda s: ~F.exists("spans", lambda o: inside(s, o)))
     last_first = F.sort_array(F.array_distinct(F.transform(outer, lambda s: F.struct(s["start"], s["end"]))), asc=False)
     spans = found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), last_first.alias("_spans")).dropDuplicates(["_id", "_hash"])
