@@ -1,9 +1,12 @@
 """The main text of web pages, by scoring the tree of elements.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, comments and code
-are cut by their tags, roles and class names. Each remaining paragraph earns
-points for its length and its commas, less for the share of its text that is
-links. Its parent gets all points, the grandparent half, further ancestors a
+are cut by their tags, roles and class names. Forms and class names may also
+belong to wrappers of the whole page or of the parts of its article, so these
+cut only what holds neither the article nor most of the points.
+
+Each paragraph earns points for its length and its commas, less for the share
+of its text that is links. Its parent gets all points, the grandparent half, further ancestors a
 third, a quarter and so on. The element with most points holds the article; if
 an ``article`` or ``main`` element encloses it, that one does. Its siblings
 stay when they are plain text or earn a fifth of its points.
@@ -19,6 +22,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import compress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,14 +32,15 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split()
 )
 CUT = frozenset(
-    "script style noscript template head title nav header footer aside form button select textarea option fieldset dialog menu iframe object svg canvas audio video".split()
+    "script style noscript template head title nav header footer aside button select textarea option dialog menu iframe object svg canvas audio video".split()
 )
-CUT_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert alertdialog menu menubar".split())
+CUT_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar".split())
 CUT_NAMES = frozenset(
     "ad ads adv advert adverts advertisement advertising adbox adslot banner breadcrumb breadcrumbs comment comments consent cookie cookies discussion disqus "
     "footer form header masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promotion related replies share sharing "
     "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+FORMS = frozenset(("form", "fieldset"))
 #: Elements that end an open paragraph or list item of the same kind.
 SAME_ENDS = frozenset("li dt dd tr td th option".split())
 WHOLE = frozenset(("article", "main"))
@@ -47,6 +52,7 @@ class _Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.cut = ["#page"], [-1], [False]
+        self.doubts: dict[int, set[str]] = {}
         self.open = [0]
         self.links = 0
         self.blocks: list[tuple[int, str, int]] = []
@@ -71,7 +77,7 @@ class _Page(HTMLParser):
             self.words.append(" ")
         if tag == "a":
             self.links += 1
-        if tag in VOID or (tag in INLINE and not _unwanted(tag, attrs)):
+        if tag in VOID or (tag in INLINE and not _unwanted(tag, attrs) and not _doubtful(tag, attrs)):
             return
         self._end_block()
         if tag == "body":
@@ -84,6 +90,8 @@ class _Page(HTMLParser):
         self.parents.append(self.open[-1])
         self.cut.append(self.cut[self.open[-1]] or _unwanted(tag, attrs))
         self.open.append(len(self.tags) - 1)
+        if doubts := _doubtful(tag, attrs):
+            self.doubts[self.open[-1]] = doubts
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -108,11 +116,66 @@ def _unwanted(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
             return True
         if name == "style" and re.search(r"display\s*:\s*none", value):
             return True
-        if name in ("class", "id") and tag not in WHOLE and tag not in ("html", "body") and not CUT_NAMES.isdisjoint(re.split("[^a-z]+", value)):
-            return True
     return False
 
 
+def _doubtful(tag: str, attrs: list[tuple[str, str | None]]) -> set[str]:
+    """The marks of an element that speak for cutting it, unless it wraps the article."""
+    marks = {"<form>"} if tag in FORMS else set()
+    for name, value in attrs:
+        if name in ("class", "id") and tag not in WHOLE and tag not in ("html", "body"):
+            marks |= CUT_NAMES.intersection(re.split("[^a-z]+", (value or "").lower()))
+        elif name == "role" and (value or "").lower() == "form":
+            marks.add("<form>")
+    return marks
+
+
+def _cut(page: _Page, earned: list[float]) -> list[bool]:
+    """Whether each element is cut for its marks or lies in one that is.
+
+    An element stays if it holds the article, which is the innermost ``article``
+    or ``main`` with most points, or most of the points around it. Parts of an
+    article often share a mark, so elements with the same mark also count
+    together. Beside an article, only text of over ten times its points stays.
+    """
+    held = [0.0] * len(page.tags)
+    for (element, _, _), points in zip(page.blocks, earned):
+        while element >= 0:
+            held[element] += points
+            element = page.parents[element]
+
+    def above(element: int) -> Iterator[int]:
+        while (element := page.parents[element]) >= 0:
+            yield element
+
+    whole = [i for i, tag in enumerate(page.tags) if tag in WHOLE and held[i]]
+    outer = {up for i in whole for up in above(i)}
+    article = max((i for i in whole if i not in outer), key=lambda i: held[i], default=0)
+    around = {article, *above(article)}
+    inside = {i: article in above(i) for i in page.doubts}
+
+    def most(elements: list[int]) -> bool:
+        points = sum(held[i] for i in elements)
+        if inside[elements[0]]:
+            return points * 2 > held[article]
+        return not around.isdisjoint(elements) or (points * 2 > held[0] and points > 10 * held[article])
+
+    alike: dict[tuple[str, bool], list[int]] = {}
+    for i, marks in page.doubts.items():
+        for mark in marks if held[i] else ():
+            alike.setdefault((mark, inside[i]), []).append(i)
+    void = set()
+    for key, elements in alike.items():
+        wrappers = {up for i in elements for up in above(i)}
+        if most([i for i in elements if i not in wrappers]):
+            void.add(key)
+    cut = [False] * len(page.tags)
+    for i in range(1, len(cut)):
+        marks = page.doubts.get(i, ())
+        cut[i] = cut[page.parents[i]] or (any((mark, inside[i]) not in void for mark in marks) and not most([i]))
+    return cut
+
+
 def main_text(html: str | None) -> str:
     """The article of one page."""
     if not html:
@@ -120,13 +183,17 @@ def main_text(html: str | None) -> str:
     page = _Page(html)
     if not page.blocks:
         return ""
+    earned = [(1 + len(text) / 100 + text.count(",")) * max(0.0, 1 - linked / len(text)) for _, text, linked in page.blocks]
+    if page.doubts:
+        cut = _cut(page, earned)
+        left = [not cut[element] for element, _, _ in page.blocks]
+        page.blocks, earned = list(compress(page.blocks, left)), list(compress(earned, left))
     points = [0.0] * len(page.tags)
-    for element, text, linked in page.blocks:
-        earned = (1 + len(text) / 100 + text.count(",")) * max(0.0, 1 - linked / len(text))
+    for (element, _, _), gain in zip(page.blocks, earned):
         up = page.parents[element] if page.parents[element] >= 0 else element
         share = 1
         while up >= 0:
-            points[up] += earned / share
+            points[up] += gain / share
             up, share = page.parents[up], share + 1
     best = max(range(len(points)), key=lambda i: points[i])
     up = best

@@ -50,6 +50,26 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<div class='site no-sidebar'><article><p>{0}</p></article><div class=sidebar>More</div></div>",
+        "<div class='site no-sidebar'><p>{0}</p><div class=sidebar>More</div></div>",
+        "<form><div><p>{0}</p></div><fieldset>Log in</fieldset></form>",
+        "<main><article><p>{0}</p></article><div class=comments><article>Me too, and at length, as ever!</article></div></main>",
+    ],
+)
+def test_wrappers_of_the_article_stay(html):
+    text = "A paragraph of the article, with commas, and enough words to count."
+    assert main_text(html.format(text)) == text
+
+
+def test_parts_of_an_article_that_share_a_mark_stay():
+    parts = [f"Part {i} of the article, in a box of its own." for i in range(4)]
+    assert main_text("".join(f"<div class='elementor-widget'><p>{p}</p></div>" for p in parts)).startswith(parts[0])
+    assert main_text("<main>" + "".join(f"<div class='elementor-widget'><p>{p}</p></div>" for p in parts) + "</main>") == " ".join(parts)
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the tokenizer files")
 def test_pieces_equal_the_library(spark):
     from sentencepiece import SentencePieceProcessor
