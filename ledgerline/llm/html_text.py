@@ -6,10 +6,13 @@ belong to wrappers of the whole page or of the parts of its article, so these
 cut only what holds neither the article nor most of the points.
 
 Each paragraph earns points for its length and its commas, less for the share
-of its text that is links. Its parent gets all points, the grandparent half, further ancestors a
-third, a quarter and so on. The element with most points holds the article; if
-an ``article`` or ``main`` element encloses it, that one does. Its siblings
-stay when they are plain text or earn a fifth of its points.
+of its text that is links. Its parent gets all points, the grandparent half,
+further ancestors a third, a quarter and so on. The element with most points
+holds the article; if an ``article`` or ``main`` element encloses it, that one
+does, with its siblings. Without such an element, the article may go on in any
+other part of the page. Parts beside the best element stay whatever their
+length, unless over a third of their text is links and they earn less than a
+fifth of its points.
 
 White space inside a block of text becomes one space, blocks are joined by one
 space in page order, and character references are decoded. Null and empty
@@ -20,6 +23,7 @@ result row; ``page_id`` and ``url`` may be null or repeat.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from itertools import compress
@@ -201,16 +205,33 @@ def main_text(html: str | None) -> str:
         best = up if page.tags[up] in WHOLE else best
         up = page.parents[up]
 
-    def stays(element: int, text: str, linked: int) -> bool:
-        child = element
-        while element >= 0 and element != best:
-            if page.parents[element] == page.parents[best]:
-                plain = child == element and linked * 3 <= len(text)
-                return plain or points[element] * 5 >= points[best]
+    beside, up = {page.parents[best]}, page.parents[best]
+    while up >= 0 and page.tags[best] not in WHOLE:
+        up = page.parents[up]
+        beside.add(up)
+
+    def part_of(at: int, element: int) -> tuple[int, int] | None:
+        """The part of the page that a block lies in; a block right between parts is one of its own."""
+        if element != best and element in beside:
+            return element, at
+        while element >= 0:
+            if element == best or page.parents[element] in beside:
+                return element, -1
             element = page.parents[element]
-        return element == best
+        return None
+
+    parts = [part_of(at, element) for at, (element, _, _) in enumerate(page.blocks)]
+    size, links = Counter(), Counter()
+    for part, (_, text, linked) in zip(parts, page.blocks):
+        size[part] += len(text)
+        links[part] += linked
+
+    def stays(part: tuple[int, int] | None) -> bool:
+        if part is None or part[0] == best:
+            return part is not None
+        return links[part] * 3 <= size[part] or (part[1] < 0 and points[part[0]] * 5 >= points[best])
 
-    return " ".join(text for element, text, linked in page.blocks if stays(element, text, linked))
+    return " ".join(text for part, (_, text, _) in zip(parts, page.blocks) if stays(part))
 
 
 def extract(pages: DataFrame) -> DataFrame:

@@ -64,9 +64,18 @@ def test_wrappers_of_the_article_stay(html):
     assert main_text(html.format(text)) == text
 
 
+def test_short_sections_of_an_article_stay():
+    long, short = "Many words of a long section, and more of them. " * 10, "One short paragraph in a section of its own."
+    first, second = "<section>" + f"<p>{long}</p>" * 5 + "</section>", f"<section><p>{short}</p></section>"
+    links = "<div><a href=1>Link one</a> <a href=2>Link two</a></div>"
+    want = " ".join([long.strip()] * 5 + [short])
+    assert main_text(f"<div>{first}{second}</div>{links}") == want
+    assert main_text(f"<div><div>{first}</div></div>{links}<div><div>{second}</div></div>") == want
+
+
 def test_parts_of_an_article_that_share_a_mark_stay():
     parts = [f"Part {i} of the article, in a box of its own." for i in range(4)]
-    assert main_text("".join(f"<div class='elementor-widget'><p>{p}</p></div>" for p in parts)).startswith(parts[0])
+    assert main_text("".join(f"<div class='elementor-widget'><p>{p}</p></div>" for p in parts)) == " ".join(parts)
     assert main_text("<main>" + "".join(f"<div class='elementor-widget'><p>{p}</p></div>" for p in parts) + "</main>") == " ".join(parts)
 
 
