@@ -37,8 +37,9 @@ ASSIGN = re.compile(
 ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
 HEX = re.compile(rb"(?<![0-9a-f])[0-9a-f]{16,}")
 WEAK = re.compile(
-    rb"(?<![A-Za-z0-9+/_=-])(?:(?P<identifier>(?=[A-Z]*[0-9])(?=[0-9]*[A-Z])[A-Z0-9]{16,32})"
-    rb"|(?P<key>(?=[^0-9]{0,40}[0-9])(?=[^A-Z]{0,40}[A-Z])(?=[^a-z]{0,40}[a-z])[A-Za-z0-9+/_-]{32,128}={0,2}))(?![A-Za-z0-9+/_=-])"
+    rb"(?<![A-Za-z0-9+/_=-])(?:(?P<identifier>(?=[A-Z]*[0-9])(?=[0-9]*[A-Z])[A-Z0-9]{16,})"
+    rb"|(?P<key>(?=[^0-9]{0,40}[0-9]|[A-Za-z+/_-]*[0-9])(?=[^A-Z]{0,40}[A-Z]|[a-z0-9+/_-]*[A-Z])(?=[^a-z]{0,40}[a-z]|[A-Z0-9+/_-]*[a-z])"
+    rb"[A-Za-z0-9+/_-]{32,}={0,2}))(?![A-Za-z0-9+/_=-])"
     rb"|(?P<endpoint>https?://[^\x00-\x20\"'<>]+)"
 )
 Span = tuple[str, int, int]
@@ -55,14 +56,17 @@ _WEIGHT[65:91] += _FIELD * _FIELD
 
 
 def telling_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    """All words, and the positions of those that can hold anything but an assignment: at least 16 bytes
-    long, with a digit, a colon, 16 capitals or 16 hexadecimal digits."""
+    """All words, and the positions of those that can hold anything but an assignment: those with
+    ``://``, and those of at least 16 bytes with a digit, a colon, 16 capitals or 16 hexadecimal digits."""
     w = flat_words(texts)
     long = np.flatnonzero(w.end - w.start >= 16)
     total = np.concatenate([[0], np.cumsum(_WEIGHT[w.data])])
     sums = total[w.end[long]] - total[w.start[long]]
     telling = (sums % _FIELD >= 16) | (sums // _FIELD % _FIELD >= 1) | (sums // _FIELD // _FIELD >= 16)
-    return w, long[telling | (w.end[long] - w.start[long] >= _FIELD)]
+    colon = np.flatnonzero(w.data[:-2] == ord(":"))
+    colon = colon[(w.data[colon + 1] == ord("/")) & (w.data[colon + 2] == ord("/"))]
+    links = np.searchsorted(w.start, colon, side="right") - 1
+    return w, np.union1d(long[telling | (w.end[long] - w.start[long] >= _FIELD)], links)
 
 
 def find_spans(text: bytes, words: list[tuple[int, int]]) -> tuple[list[Span], list[Span]]:
@@ -125,6 +129,7 @@ def linked_parts(scanned: DataFrame, reach: int = REACH) -> DataFrame:
 
     The interval join compares parts that share a cell of ``reach`` characters
     or lie in neighbouring cells, so a text with many parts is not paired whole.
+    Parts that share several cells meet in the first of them only.
     """
     parts = scanned.where(F.size("weak") > 0).select("row", F.explode(F.concat("weak", "strong")).alias("part")).select("row", "part.*")
     role = F.when(F.col("kind").isin("identifier", "access"), "identifier").when(F.col("kind") == "endpoint", "endpoint").otherwise("key")
@@ -133,11 +138,14 @@ def linked_parts(scanned: DataFrame, reach: int = REACH) -> DataFrame:
         F.col("row").alias("other_row"), F.col("role").alias("other_role"), F.col("start").alias("other_start"), F.col("end").alias("other_end"),
         F.explode(F.sequence(F.expr(f"start div {reach} - 1"), F.expr(f"end div {reach} + 1"))).alias("cell"),
     ).where(F.col("other_role") != "endpoint")
-    weak = parts.where(F.col("kind").isin("identifier", "key", "endpoint"))
+    weak = parts.where(F.col("kind").isin("identifier", "key", "endpoint")).withColumn(
+        "weak_cell", F.explode(F.sequence(F.expr(f"start div {reach}"), F.expr(f"end div {reach}")))
+    )
     near = weak.join(
         other,
         (F.col("row") == F.col("other_row"))
-        & (F.expr(f"start div {reach}") == F.col("cell"))
+        & (F.col("weak_cell") == F.col("cell"))
+        & (F.col("cell") == F.expr(f"greatest(start div {reach}, other_start div {reach} - 1)"))
         & (F.col("role") != F.col("other_role"))
         & (F.col("other_start") < F.col("end") + reach)
         & (F.col("start") < F.col("other_end") + reach),
