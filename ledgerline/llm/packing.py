@@ -10,8 +10,13 @@ target proportions are those of the corpus, the only ones that use every token
 once. Windows lie one after the other and are cut into sequences, so only the
 last sequence can need padding.
 
-Null texts count as empty and still hold their end id; sources that are null
-or hold under 1/64 of the tokens share one queue. Repeated rows are packed as
+Sources that hold under 1/64 of the tokens share one queue. Their documents are
+cut into stretches of at most 1/64 of a window, and a stretch comes into the
+queue where it lies in its own source, so each of these sources is spread over
+all windows as well.
+
+Null texts count as empty and still hold their end id; null sources count as
+one source. Repeated rows are packed as
 often as they occur. An empty table gives no pieces.
 """
 
@@ -68,6 +73,38 @@ def place(queue: np.ndarray, start: np.ndarray, length: np.ndarray, totals: np.n
     return doc[piece], begin - shift[piece] - start[doc[piece]], end - begin, begin
 
 
+def _spread(placed: DataFrame, windows: int, most: int) -> DataFrame:
+    """Order the shared queue by the place of each stretch of ``most`` tokens in its own source.
+
+    The queue takes as many turns as there are windows, and each source hands
+    over its part of every turn. Stretches of one source and block that fall in
+    the same turn follow each other, so they all move by the same distance and
+    only these distances are put in order, not the documents.
+    """
+    shared = F.col("q") == 0
+    cuts = F.when(shared, F.sequence(F.lit(0).cast("long"), F.col("doc_tokens") - 1, F.lit(most).cast("long"))).otherwise(F.array("skipped"))
+    length = F.when(shared, F.least(F.lit(most), F.col("doc_tokens") - F.col("skipped"))).otherwise(F.col("doc_tokens"))
+    # a source of a single stretch has its turn anywhere, so such sources do not all meet in the middle
+    point = F.col("start") + F.col("n_tokens") * F.pmod(F.xxhash64("queue"), F.lit(1024)) / 1024
+    turn = F.least(F.floor(point / F.col("source_tokens") * windows), F.lit(windows - 1))
+    placed = (
+        placed.withColumn("skipped", F.explode(cuts))
+        .withColumn("n_tokens", length)
+        .withColumn("start", F.col("start") + F.col("skipped"))
+        .withColumn("ids", F.when(F.col("n_tokens") == F.col("doc_tokens"), F.col("ids")).otherwise(F.slice("ids", F.col("skipped").cast("int") + 1, F.col("n_tokens").cast("int"))))
+        .withColumn("turn", F.when(shared, turn).otherwise(-1))
+    )
+    runs = placed.where(shared).groupBy("turn", "queue", "block").agg(F.min("start").alias("first"), F.sum("n_tokens").alias("tokens"))
+    earlier = lambda window: F.coalesce(F.sum("tokens").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    turns = runs.groupBy("turn").agg(F.sum("tokens").alias("tokens")).select("turn", earlier(Window.orderBy("turn")).alias("before_turn"))
+    moves = (
+        runs.withColumn("in_turn", earlier(Window.partitionBy("turn").orderBy("queue", "block")))
+        .join(turns, "turn")
+        .select("turn", "queue", "block", (F.col("before_turn") + F.col("in_turn") - F.col("first")).alias("move"))
+    )
+    return placed.join(moves, ["turn", "queue", "block"], "left").withColumn("start", F.col("start") + F.coalesce("move", F.lit(0)))
+
+
 def pack(docs: DataFrame, tokenizer_file: str, sequence: int = SEQUENCE, end_id: int = END_ID) -> DataFrame:
     """Pieces of all documents: their ids (little-endian, four bytes each), and their place in a sequence."""
     tokens = stored(with_ids(docs, tokenizer_file, "source", end_id), "packing-tokens", **FILE_OPTIONS)
@@ -80,18 +117,19 @@ def pack(docs: DataFrame, tokenizer_file: str, sequence: int = SEQUENCE, end_id:
     number = {r["queue"]: i for i, r in enumerate(large, 1)}
     windows = max(1, total // (sequence * WINDOW_SEQUENCES))
     numbers = docs.sparkSession.createDataFrame(list(number.items()), "queue string, q int")
-    order = Window.partitionBy("q").orderBy("queue", "block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        blocks.join(F.broadcast(numbers), "queue", "left")
-        .withColumn("q", F.coalesce("q", F.lit(0)))
-        .select("queue", "block", "q", F.coalesce(F.sum("tokens").over(order), F.lit(0)).alias("before"))
+    source = Window.partitionBy("queue")
+    before = F.sum("tokens").over(source.orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
+    starts = blocks.join(F.broadcast(numbers), "queue", "left").select(
+        "queue", "block", F.coalesce("q", F.lit(0)).alias("q"), F.coalesce(before, F.lit(0)).alias("before"), F.sum("tokens").over(source).alias("source_tokens")
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 2000):
                 part = batch.slice(at, 2000)
-                q, start, length = (part.column(c).to_numpy(zero_copy_only=False) for c in ("q", "start", "n_tokens"))
+                q, start, length, skipped, whole = (
+                    part.column(c).to_numpy(zero_copy_only=False) for c in ("q", "start", "n_tokens", "skipped", "doc_tokens")
+                )
                 doc, begin, size, place_at = place(q, start, length, totals, windows, sequence)
                 ids = part.column("ids")
                 flat = ids.flatten().to_numpy().astype("<i4", copy=False).view(np.uint8)
@@ -105,13 +143,16 @@ def pack(docs: DataFrame, tokenizer_file: str, sequence: int = SEQUENCE, end_id:
                 )
                 yield pa.record_batch(
                     [
-                        part.column("doc_id").take(pa.array(doc)), pa.array(begin), pa.array(size), pa.array(length[doc]),
+                        part.column("doc_id").take(pa.array(doc)), pa.array(begin + skipped[doc]), pa.array(size), pa.array(whole[doc]),
                         pa.array(place_at // sequence), pa.array(place_at % sequence), held.cast(pa.binary()),
                     ],
                     ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"],
                 )
 
     placed = tokens.join(starts, ["queue", "block"]).withColumn("start", F.col("before") + F.col("start_in_block"))
-    return placed.select("doc_id", "q", "start", "n_tokens", "ids").mapInArrow(
+    placed = placed.withColumns({"skipped": F.lit(0).cast("long"), "doc_tokens": F.col("n_tokens")})
+    if totals[0]:
+        placed = _spread(placed, int(windows), max(1, sequence * WINDOW_SEQUENCES // LEAST_SHARE))
+    return placed.select("doc_id", "q", "start", "n_tokens", "ids", "skipped", "doc_tokens").mapInArrow(
         run, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
     )
