@@ -1,13 +1,15 @@
-"""Duplicate passages, removed by relative Lempel-Ziv parsing.
+"""Duplicate passages, removed by looking up phrases of a fixed number of words.
 
 The corpus is cut into blocks of ascending document ids, and each block is a
 reference for the later ones. An index holds, for every phrase of ``length``
-words, the first block with that phrase. Each document is then parsed greedily
-from left to right: a factor is the longest stretch whose phrases all occur in
-one earlier reference; where it ends, the phrases across the boundary are
-looked up in turn, so a passage put together from several references is still
-found. A factor shorter than one phrase is literal text. Documents of one block
-refer to the smaller ids in the block in the same way.
+words, the first block with that phrase. A word goes when a phrase around it
+occurs in an earlier block, or under a smaller id in its own block, so a passage
+put together from several references is found as well.
+
+``factors`` report where the phrases found lie: each is a stretch whose phrases
+have the same first block. A passage copied whole from one block is split where
+part of it also occurs in an earlier one, so they are not the longest matches
+that a Lempel-Ziv parser would give.
 
 Only distinct phrases of a block are sent to the index, one hash each, so a
 passage in a third of all documents costs one entry per block. Null and empty
@@ -67,7 +69,7 @@ def _joined_words(w: Words, removed: np.ndarray) -> pa.Array:
 
 
 def factors(starts: np.ndarray, reference: np.ndarray, owner: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Greedy factors (document, first word, words, reference) from the phrases found in a reference."""
+    """Stretches (document, first word, words, reference) of phrases found one after the other in the same reference."""
     if not len(starts):
         return owner, starts, starts, reference
     new = np.ones(len(starts), dtype=bool)
