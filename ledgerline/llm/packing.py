@@ -10,6 +10,10 @@ target proportions are those of the corpus, the only ones that use every token
 once. Windows lie one after the other and are cut into sequences, so only the
 last sequence can need padding.
 
+A window is 32 sequences long and holds its sources one after the other, which
+keeps documents in long pieces. The proportions hold for each window, not for a
+single sequence, which has only a few sources.
+
 Sources that hold under 1/64 of the tokens share one queue. Their documents are
 cut into stretches of at most 1/64 of a window, and a stretch comes into the
 queue where it lies in its own source, so each of these sources is spread over

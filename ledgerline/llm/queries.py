@@ -77,7 +77,7 @@ def document_token_files(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every piece of every document in sequences of 2048 tokens that mix the sources."""
+    """Every piece of every document in sequences of 2048 tokens; every 32 of them hold the sources in the proportions of the corpus."""
     pieces = pack(_table(spark, input_dir, "documents"), _tokenizer_file())
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
