@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from ledgerline.llm.html_text import main_text
+from ledgerline.llm import neighbours
 from ledgerline.llm.neighbours import nearest
 
 
@@ -28,6 +29,31 @@ def test_neighbours_reach_brute_force(spark):
     assert hits >= 0.9 * 20 * 75
 
 
+def test_neighbours_read_few_lists_without_clusters(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(6000, 24))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    read, measured = [], neighbours.measured_ratio
+
+    def watched(sample, longest, centroids, graph, usual, near):
+        ratio = measured(sample, longest, centroids, graph, usual, near)
+        query, _ = neighbours._lists(neighbours.aimed(x[:200], longest), centroids, graph, usual, ratio, None)
+        read.append(len(query) / 200 / len(centroids))
+        return ratio
+
+    monkeypatch.setattr(neighbours, "measured_ratio", watched)
+    found = nearest(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>"), "vec_id % 20 = 0").toPandas()
+    scores = x[::20] @ x.T
+    scores[np.arange(300), np.arange(0, 6000, 20)] = -np.inf
+    best = {(20 * q, v) for q, row in enumerate(np.argsort(-scores, axis=1)[:, :20]) for v in row}
+    assert read[0] < 0.5 and len(best & set(zip(found.query_id, found.vec_id))) >= 0.9 * len(best)
+
+
+@pytest.mark.parametrize("rows", [[], [(1, [1.0, 2.0])], [(20, [1.0]), (20, [1.0]), (3, None)]])
+def test_neighbours_of_hardly_any_vectors(spark, rows):
+    assert nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id % 20 = 0").count() == 0
+
+
 @pytest.mark.parametrize(
     "html,text",
     [
