@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.html_text import extract
+from ledgerline.llm.languages import fit_languages, identify
 from ledgerline.llm.near_duplicates import near_duplicates
 from ledgerline.llm.neighbours import nearest
 from ledgerline.llm.packing import pack
@@ -118,3 +119,11 @@ def document_pieces(spark: SparkSession, input_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth embedding, by inner product."""
     return nearest(_table(spark, input_dir, "embeddings"), "vec_id % 20 = 0")
+
+
+def document_languages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them; the rest are held out."""
+    docs = _table(spark, input_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = fit_languages(docs.where(~held_out).select("text", "lang"))
+    return identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
