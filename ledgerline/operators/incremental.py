@@ -5,18 +5,23 @@ yet; stored rows are never updated. Rows repeated inside one batch are all
 added. Keyless rows (NULL key) are matched null-safely on all their columns,
 so a keyless row is stored once however often it is replayed.
 
-Every filter first keeps only the stored keys that the batch holds (a left semi
-join): Spark broadcasts a small batch, so the stored keys are cut down where they
-are scanned and never shuffled. An anti join then drops the batch's known rows. It
-compares a hash beside the key, which gives both sides an exchange of their own,
-so that adaptive execution can split a key that holds very many rows.
+Each filter is one anti join that reads either side once. Where the incoming rows are
+stored and few, ``held_by_batch`` first cuts the stored rows down to the keys that
+the batch has: Spark broadcasts a small batch, so the stored rows are never shuffled.
+The anti join compares structs, so it has exchanges of its own behind that cut, and
+adaptive execution can split a key that holds very many rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
+
+
+def row_identity(key: str, columns: Sequence[str]) -> Column:
+    """What makes a raw row known: its key, or without one all its columns, where NULL equals NULL."""
+    return F.struct(F.col(key).alias("key"), F.when(F.col(key).isNull(), F.struct(*columns)).alias("row"))
 
 
 def anti_join_on_key(incoming: DataFrame, stored: DataFrame, key: str) -> DataFrame:
@@ -25,22 +30,15 @@ def anti_join_on_key(incoming: DataFrame, stored: DataFrame, key: str) -> DataFr
     Incoming rows with a NULL key are dropped; use ``new_rows_by_raw_key`` when
     NULL keys must be kept.
     """
+    known = stored.select(F.struct(F.col(key).alias("key")).alias("__known"))
     rows = incoming.where(F.col(key).isNotNull())
-    batch = rows.select(F.col(key).alias("__batch"))
-    known = stored.select(F.col(key).alias("__stored")).join(batch, F.col("__stored") == F.col("__batch"), "left_semi")
-    same = (F.col(key) == F.col("__stored")) & (F.xxhash64(F.col(key)) == F.xxhash64(F.col("__stored")))
-    return rows.join(known, same, "left_anti")
+    return rows.join(known, F.struct(F.col(key).alias("key")) == F.col("__known"), "left_anti")
 
 
 def anti_join_null_safe(incoming: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Incoming rows equal to no stored row on all ``columns``, NULL equal to NULL."""
-    cols = list(columns)
-    batch = incoming.select(*[F.col(c).alias(f"__batch_{c}") for c in cols])
-    right = stored.select(*[F.col(c).alias(f"__stored_{c}") for c in cols])
-    known = right.join(batch, [F.col(f"__stored_{c}").eqNullSafe(F.col(f"__batch_{c}")) for c in cols], "left_semi")
-    same = [F.col(c).eqNullSafe(F.col(f"__stored_{c}")) for c in cols]
-    hashed = F.xxhash64(*cols) == F.xxhash64(*[f"__stored_{c}" for c in cols])
-    return incoming.join(known, [*same, hashed], "left_anti")
+    known = stored.select(F.struct(*columns).alias("__known"))
+    return incoming.join(known, F.struct(*columns) == F.col("__known"), "left_anti")
 
 
 def new_rows_by_raw_key(
@@ -51,13 +49,14 @@ def new_rows_by_raw_key(
     A row with a key is new when no stored row has exactly that key text;
     a keyless row is new when no stored keyless row equals it on ``columns``.
     """
-    keyed = anti_join_on_key(incoming, stored, key)
-    keyless = anti_join_null_safe(
-        incoming.where(F.col(key).isNull()),
-        stored.where(F.col(key).isNull()).select(*columns),
-        columns,
-    )
-    return keyed.unionByName(keyless)
+    known = stored.select(row_identity(key, columns).alias("__known"))
+    return incoming.join(known, row_identity(key, columns) == F.col("__known"), "left_anti")
+
+
+def held_by_batch(stored: DataFrame, batch: DataFrame, key: str, columns: Sequence[str] = ()) -> DataFrame:
+    """The stored rows that rows of ``batch`` may be equal to, by their key or, without one, a hash of all ``columns``."""
+    same = F.coalesce(F.col(key).cast("string"), F.xxhash64(*columns).cast("string")) if columns else F.col(key)
+    return stored.join(batch.select(same.alias("__batch")), same == F.col("__batch"), "left_semi")
 
 
 def ingest_counts(incoming: DataFrame, stored: DataFrame, new: DataFrame) -> DataFrame:

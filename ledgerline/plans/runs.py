@@ -30,7 +30,7 @@ from dataclasses import dataclass, field
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerline.operators import reports
+from ledgerline.operators import incremental, reports
 from ledgerline.plans import layers
 from ledgerline.sources.warehouse import Warehouse
 from ledgerline.spec import ColumnSpec, TRANSACTION_SPEC
@@ -107,6 +107,8 @@ def load_bronze(wh: Warehouse, feed: DataFrame, run_id: int, result: RunResult)
         counts = feed.select(F.lit(True).alias("incoming")).unionByName(stored.select(F.lit(False).alias("incoming")))
         row = counts.agg(F.count(F.when(F.col("incoming"), 1)).alias("i"), F.count(F.when(~F.col("incoming"), 1)).alias("s")).first()
         result.incoming_rows, result.stored_rows = int(row["i"]), int(row["s"])
+    if stored is not None:
+        stored = incremental.held_by_batch(stored, batch, "transaction_id", layers.BRONZE_COLUMNS)
     result.new_rows = wh.append("bronze", layers.bronze_increment(batch, stored), run_id)
     result.added["bronze"] = result.new_rows
 

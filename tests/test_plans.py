@@ -46,3 +46,9 @@ def test_key_scan_reads_one_column(spark):
 def test_top_k_per_month_limits_before_the_shuffle(spark):
     plan = plan_text(reports.top_products_per_month(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("job,most", [(reports.product_monthly_totals, 4), (ingest.ingest_audit, 4), (reports.insights_delta, 12)])
+def test_inputs_are_scanned_once_per_use(spark, job, most):
+    plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") <= most
