@@ -32,9 +32,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerline.operators import incremental, reports
 from ledgerline.plans import layers
+from ledgerline.sources import csv
 from ledgerline.sources.warehouse import Warehouse
 from ledgerline.spec import ColumnSpec, TRANSACTION_SPEC
 
+LONG_LINES = "quarantine/csv_lines"
 STAGES = ("bronze", "silver", "star", "reports")
 FINISHED = ("reports", "skipped")
 # Stages at or past which a run had routed bronze into silver/error, and loaded silver into the star.
@@ -196,6 +198,24 @@ def refresh(
     return stop("reports")
 
 
+def quarantine_long_lines(wh: Warehouse, lines: DataFrame, run_id: int) -> int:
+    """Keep the lines of CSV files that have too many fields, each file's once; returns how many are new."""
+    long = csv.malformed_lines(lines, line_no_col=None, keep=("src_file",))
+    stored = wh.read(LONG_LINES)
+    return wh.append(LONG_LINES, long if stored is None else incremental.anti_join_null_safe(long, stored, long.columns), run_id)
+
+
+def refresh_from_folder(wh: Warehouse, folder: str, spec: ColumnSpec = TRANSACTION_SPEC, run_time: dt.datetime = layers.LATER_LOAD_TIME) -> RunResult:
+    """Load all CSV files below ``folder`` as one batch through all layers.
+
+    Lines with too many fields reach no layer and go to the ``quarantine/csv_lines`` table.
+    Loading a folder again changes no table.
+    """
+    lines = csv.read_lines(wh.spark, folder).withColumn("src_file", csv.relative_path(F.col("src_path"), folder))
+    quarantine_long_lines(wh, lines, next_run_id(wh))
+    return refresh(wh, csv.parse_lines(lines, line_no_col=None, keep=("src_file",)), spec, run_time, label=folder)
+
+
 def seed(
     wh: Warehouse,
     landed: DataFrame,
