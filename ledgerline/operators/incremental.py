@@ -53,6 +53,22 @@ def new_rows_by_raw_key(
     return incoming.join(known, row_identity(key, columns) == F.col("__known"), "left_anti")
 
 
+def marked_known(incoming: DataFrame, identity: Column, stored: DataFrame, stored_identity: Column, mark: str) -> DataFrame:
+    """All incoming rows, with a boolean ``mark`` telling whether ``stored`` has a row of the same identity (false for a NULL one)."""
+    known = stored.select(stored_identity.alias("__known")).distinct().withColumn(mark, F.lit(True))
+    return incoming.join(known, identity == F.col("__known"), "left").drop("__known").withColumn(mark, F.coalesce(mark, F.lit(False)))
+
+
+def from_one_source(rows: DataFrame, identity: Column, source: str, newest: bool = False) -> DataFrame:
+    """The rows of the first (or newest) source that has a row of their identity, repeats within it included.
+
+    ``source`` is a column of ordered source numbers. The sources are found by an
+    aggregate and joined back, so an identity with very many rows is spread over tasks.
+    """
+    chosen = rows.groupBy(identity.alias("__identity")).agg((F.max if newest else F.min)(source).alias("__source"))
+    return rows.join(chosen, (identity == F.col("__identity")) & (F.col(source) == F.col("__source")), "left_semi")
+
+
 def held_by_batch(stored: DataFrame, batch: DataFrame, key: str, columns: Sequence[str] = ()) -> DataFrame:
     """The stored rows that rows of ``batch`` may be equal to, by their key or, without one, a hash of all ``columns``."""
     same = F.coalesce(F.col(key).cast("string"), F.xxhash64(*columns).cast("string")) if columns else F.col(key)

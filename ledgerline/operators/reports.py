@@ -69,8 +69,8 @@ def customer_insights(facts: DataFrame) -> DataFrame:
     )
 
 
-def customer_monthly_totals(facts: DataFrame) -> DataFrame:
-    """Spend, items, mean price per row and distinct transactions per customer and calendar month.
+def customer_monthly_totals(facts: DataFrame, with_tax: bool = False) -> DataFrame:
+    """Spend, items, mean price per row and distinct transactions per customer and calendar month, and if wanted the tax.
 
     A customer's rows without a date form one group with NULL year and month.
     """
@@ -79,6 +79,7 @@ def customer_monthly_totals(facts: DataFrame) -> DataFrame:
         F.sum("quantity").alias("total_items"),
         exact_mean_2dp(F.col("price")).alias("avg_spent_per_transaction"),
         F.count_distinct("transaction_id").alias("total_transactions"),
+        *([F.sum("tax").cast(MONEY_SUM).alias("total_tax")] if with_tax else []),
     )
 
 

@@ -12,6 +12,7 @@ target yet, the first-load builder is used instead.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, functions as F
 
@@ -44,9 +45,9 @@ def run_time_literal(run_time: dt.datetime):
     return F.timestamp_micros(F.lit(micros))
 
 
-def normalized_batch(feed: DataFrame) -> DataFrame:
-    """The eight feed columns with missing-value tokens turned into NULL."""
-    return normalize_nulls(feed.select(*BRONZE_COLUMNS), BRONZE_COLUMNS)
+def normalized_batch(feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The eight feed columns with missing-value tokens turned into NULL, and the columns to ``keep`` as they are."""
+    return normalize_nulls(feed.select(*BRONZE_COLUMNS, *keep), BRONZE_COLUMNS)
 
 
 def bronze_increment(batch: DataFrame, bronze: DataFrame | None) -> DataFrame:
@@ -71,10 +72,16 @@ def silver_from_routed(flagged: DataFrame, silver: DataFrame | None, spec: Colum
 
 def error_from_routed(flagged: DataFrame, error: DataFrame | None, run_time: dt.datetime) -> DataFrame:
     """Invalid routed rows whose raw key (or whole keyless row) is not quarantined yet, stamped."""
-    invalid = routing.invalid_of(flagged, BRONZE_COLUMNS)
+    return error_from_invalid(routing.invalid_of(flagged, BRONZE_COLUMNS), error, run_time)
+
+
+def error_from_invalid(
+    invalid: DataFrame, error: DataFrame | None, run_time: dt.datetime, keep: Sequence[str] = (), columns: Sequence[str] = BRONZE_COLUMNS
+) -> DataFrame:
+    """Invalid rows not quarantined yet, stamped, with the columns to ``keep``; the first of ``columns`` is the raw key."""
     if error is not None:
-        invalid = incremental.new_rows_by_raw_key(invalid, error.select(*BRONZE_COLUMNS), "transaction_id", BRONZE_COLUMNS)
-    return _stamp(invalid, run_time)
+        invalid = incremental.new_rows_by_raw_key(invalid, error, columns[0], columns)
+    return _stamp(invalid, run_time, keep, columns)
 
 
 def silver_rows(bronze: DataFrame, spec: ColumnSpec) -> DataFrame:
@@ -88,9 +95,9 @@ def silver_increment(bronze: DataFrame, silver: DataFrame | None, spec: ColumnSp
     return rows if silver is None else incremental.anti_join_on_key(rows, silver, "transaction_id")
 
 
-def _stamp(rows: DataFrame, run_time: dt.datetime) -> DataFrame:
+def _stamp(rows: DataFrame, run_time: dt.datetime, keep: Sequence[str] = (), columns: Sequence[str] = BRONZE_COLUMNS) -> DataFrame:
     return rows.select(
-        *BRONZE_COLUMNS, F.lit(False).alias("is_valid"), run_time_literal(run_time).alias("error_timestamp")
+        *columns, F.lit(False).alias("is_valid"), run_time_literal(run_time).alias("error_timestamp"), *keep
     )
 
 
@@ -103,11 +110,7 @@ def error_increment(
     bronze: DataFrame, error: DataFrame | None, spec: ColumnSpec, run_time: dt.datetime = LATER_LOAD_TIME
 ) -> DataFrame:
     """Invalid bronze rows whose raw key (or whole keyless row) is not quarantined yet."""
-    if error is None:
-        return error_rows(bronze, spec, run_time)
-    invalid = routing.invalid_raw(bronze.select(*BRONZE_COLUMNS), spec)
-    new = incremental.new_rows_by_raw_key(invalid, error.select(*BRONZE_COLUMNS), "transaction_id", BRONZE_COLUMNS)
-    return _stamp(new, run_time)
+    return error_from_invalid(routing.invalid_raw(bronze.select(*BRONZE_COLUMNS), spec), error, run_time)
 
 
 def dim_rows(silver: DataFrame) -> DataFrame:

@@ -10,20 +10,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from ledgerline.operators import reports
 from ledgerline.plans import layers, runs
 from ledgerline.session import new_work_dir
 from ledgerline.sources.inputs import read_input, read_spec
 from ledgerline.sources.warehouse import Warehouse
 
 
-def _warehouse(spark: SparkSession, purpose: str) -> Warehouse:
+def new_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
+    """An empty warehouse below the session's shared folder."""
     return Warehouse(spark, new_work_dir(spark, purpose))
 
 
 def seeded(spark: SparkSession, input_dir: str, purpose: str) -> tuple[Warehouse, object]:
     """A warehouse holding the first load of every layer from the landed table, and the spec."""
     spec = read_spec(spark, input_dir)
-    wh = _warehouse(spark, purpose)
+    wh = new_warehouse(spark, purpose)
     runs.seed(wh, read_input(spark, input_dir, "txn_landed"), spec)
     return wh, spec
 
@@ -40,7 +42,7 @@ def _loaded(spark: SparkSession, input_dir: str, purpose: str) -> tuple[Warehous
 def silver_validated(spark: SparkSession, input_dir: str) -> DataFrame:
     """First load of silver from the landed bronze table: valid rows, cleaned and typed."""
     spec = read_spec(spark, input_dir)
-    wh = _warehouse(spark, "silver")
+    wh = new_warehouse(spark, "silver")
     bronze = layers.normalized_batch(read_input(spark, input_dir, "txn_landed"))
     wh.append("silver", layers.silver_rows(bronze, spec), 0)
     return wh.read("silver")
@@ -49,7 +51,7 @@ def silver_validated(spark: SparkSession, input_dir: str) -> DataFrame:
 def silver_quarantine(spark: SparkSession, input_dir: str) -> DataFrame:
     """First load of the error table: invalid landed rows as raw text, flagged and stamped."""
     spec = read_spec(spark, input_dir)
-    wh = _warehouse(spark, "error")
+    wh = new_warehouse(spark, "error")
     bronze = layers.normalized_batch(read_input(spark, input_dir, "txn_landed"))
     wh.append("error", layers.error_rows(bronze, spec), 0)
     return wh.read("error")
@@ -57,7 +59,7 @@ def silver_quarantine(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def dim_product(spark: SparkSession, input_dir: str) -> DataFrame:
     """First load of the product dimension from the first load of silver."""
-    wh = _warehouse(spark, "dim")
+    wh = new_warehouse(spark, "dim")
     wh.append("silver", silver_validated(spark, input_dir), 0)
     wh.append("dim_product", layers.dim_rows(wh.read("silver")), 0)
     return wh.read("dim_product")
@@ -65,7 +67,7 @@ def dim_product(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def facts_transactions(spark: SparkSession, input_dir: str) -> DataFrame:
     """First load of the fact table: silver without the product name."""
-    wh = _warehouse(spark, "facts")
+    wh = new_warehouse(spark, "facts")
     wh.append("silver", silver_validated(spark, input_dir), 0)
     wh.append("facts", layers.fact_rows(wh.read("silver")), 0)
     return wh.read("facts")
@@ -76,7 +78,7 @@ def facts_transactions(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def bronze_ingest(spark: SparkSession, input_dir: str) -> DataFrame:
     """Feed rows appended to bronze: unseen raw ids, and keyless rows not stored yet."""
-    wh = _warehouse(spark, "bronze")
+    wh = new_warehouse(spark, "bronze")
     wh.append("bronze", layers.normalized_batch(read_input(spark, input_dir, "txn_landed")), 0)
     result = runs.RunResult(1)
     runs.load_bronze(wh, read_input(spark, input_dir, "txn_feed"), 1, result)
@@ -120,6 +122,13 @@ def customer_monthly_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     return wh.read("customer_monthly_totals")
 
 
+def monthly_report_with_tax(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The stored customer-month table after a rebuild that adds the tax to it."""
+    wh, _ = _loaded(spark, input_dir, "monthly-tax")
+    wh.replace("customer_monthly_totals", reports.customer_monthly_totals(wh.read("facts"), with_tax=True))
+    return wh.read("customer_monthly_totals")
+
+
 def end_to_end_refresh(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rows before, after and added per table for one load of the feed through every layer."""
     wh, spec = seeded(spark, input_dir, "e2e")
@@ -200,3 +209,48 @@ def replay_run_log(spark: SparkSession, input_dir: str) -> Warehouse:
 def restart_after_stop(spark: SparkSession, input_dir: str) -> DataFrame:
     """The fact table after replaying the run log, stopped runs repaired by their reruns."""
     return replay_run_log(spark, input_dir).read("facts")
+
+
+# Reports over the run log ----------------------------------------------------
+
+
+def _outside_runs(wh: Warehouse) -> DataFrame:
+    """(load_run, source_run) of all logged runs that have an outside id; one row a run."""
+    return wh.read("runs").where("source_run IS NOT NULL").select(F.col("run_id").alias("load_run"), "source_run").distinct()
+
+
+def growth_by_run(wh: Warehouse) -> DataFrame:
+    """Per run: the rows that came in, the bronze rows before it, and the rows that it added to each layer."""
+    log = wh.read("runs").where("incoming_rows IS NOT NULL")
+    return log.select(F.col("source_run").alias("run_id"), "incoming_rows", "stored_rows", "new_rows", *[f"{name}_added" for name in runs.ADDED_TO])
+
+
+def quarantine_ages(wh: Warehouse) -> DataFrame:
+    """Per raw transaction id: its error rows, the run that brought the first, and the number of runs since then."""
+    errors = wh.read_stored("error").groupBy("transaction_id").agg(F.count("*").alias("error_rows"), F.min("load_run").alias("load_run"))
+    last = wh.read("runs").agg(F.max("run_id").alias("last"))
+    aged = errors.join(F.broadcast(_outside_runs(wh)), "load_run", "left").crossJoin(F.broadcast(last))
+    since = F.col("last") + 1 - F.greatest("load_run", F.lit(1))
+    return aged.select("transaction_id", "error_rows", F.col("source_run").alias("first_run_id"), since.alias("runs_rejected"))
+
+
+def customers_first_seen(wh: Warehouse) -> DataFrame:
+    """Per customer: the first transaction date, and the run that first brought one of their facts."""
+    first = wh.read_stored("facts").groupBy("customer_id").agg(F.min("transaction_date").alias("first_transaction_date"), F.min("load_run").alias("load_run"))
+    return first.join(F.broadcast(_outside_runs(wh)), "load_run", "left").select("customer_id", "first_transaction_date", F.col("source_run").alias("first_run_id"))
+
+
+def bronze_growth_by_run(spark: SparkSession, input_dir: str) -> DataFrame:
+    """What each run of the replayed run log brought into each layer."""
+    grown = growth_by_run(replay_run_log(spark, input_dir))
+    return read_input(spark, input_dir, "load_runs").join(grown, "run_id").select("run_id", "src_file", "started_at", "stage_reached", *grown.columns[1:])
+
+
+def quarantine_aging(spark: SparkSession, input_dir: str) -> DataFrame:
+    """For how many runs of the replayed run log each raw transaction id has stayed rejected."""
+    return quarantine_ages(replay_run_log(spark, input_dir))
+
+
+def customer_first_seen(spark: SparkSession, input_dir: str) -> DataFrame:
+    """When each customer first bought, and which run of the replayed run log first brought them."""
+    return customers_first_seen(replay_run_log(spark, input_dir))

@@ -43,7 +43,12 @@ FINISHED = ("reports", "skipped")
 ROUTED = ("silver", "star", "reports", "skipped")
 STARRED = ("star", "reports", "skipped")
 TABLES = ("bronze", "silver", "error", "dim_product", "facts", "customer_insights", "customer_monthly_totals")
-RUN_LOG_SCHEMA = "run_id bigint, source_run bigint, label string, stage string, incoming_rows bigint, stored_rows bigint, new_rows bigint, logged_at timestamp"
+ADDED_TO = ("silver", "error", "dim_product", "facts")
+RUN_LOG_SCHEMA = (
+    "run_id bigint, source_run bigint, label string, stage string, incoming_rows bigint, stored_rows bigint, new_rows bigint, "
+    + "".join(f"{name}_added bigint, " for name in ADDED_TO)
+    + "logged_at timestamp"
+)
 
 
 @dataclass
@@ -58,10 +63,16 @@ class RunResult:
 
 
 def log_stage(wh: Warehouse, run_id: int, label: str | None, stage: str, result: RunResult | None, source_run: int | None = None) -> None:
-    """Log a stage, with the load's incoming, previously stored and new rows once they are known."""
-    counts = (result.incoming_rows, result.stored_rows, result.new_rows) if result else (None, None, None)
-    row = [(run_id, source_run, label, stage, *counts, dt.datetime.now(dt.timezone.utc))]
-    wh.append("runs", wh.spark.createDataFrame(row, RUN_LOG_SCHEMA), run_id)
+    """Log a stage, with the rows that came in, were stored and are new in each layer once they are known."""
+    log_runs(wh, [(run_id, source_run, label, stage, result)])
+
+
+def log_runs(wh: Warehouse, stages: list[tuple[int, int | None, str | None, str, RunResult | None]]) -> None:
+    """Log stages of several runs at once, each as ``log_stage`` does."""
+    now = dt.datetime.now(dt.timezone.utc)
+    counts = lambda r: (r.incoming_rows, r.stored_rows, r.new_rows, *(r.added.get(name, 0) for name in ADDED_TO)) if r else (None,) * 7
+    rows = [(*stage, *counts(result), now) for *stage, result in stages]
+    wh.append("runs", wh.spark.createDataFrame(rows, RUN_LOG_SCHEMA), stages[-1][0])
 
 
 @dataclass(frozen=True)

@@ -525,3 +525,85 @@ DAILY_FILE_SEQUENCE_SQL = _with_sequence(_insights("seq_facts"))
 
 # Equal to the facts of the file sequence when each stopped run is rerun before any other file runs.
 RESTART_AFTER_STOP_SQL = _with_sequence("SELECT * FROM seq_facts")
+
+BACKLOG_LOAD_SQL = _with_sequence(
+    f"""SELECT {', '.join(FACT_COLS)}, NULL AS src_file FROM silver_before
+UNION ALL SELECT {', '.join(FACT_COLS)}, src_file FROM seq_silver_added"""
+)
+
+FACTS_WITH_CORRECTIONS_SQL = _with_sequence(
+    f"""SELECT {', '.join(FACT_COLS)} FROM (
+  SELECT *, MAX(source) OVER (PARTITION BY transaction_id) AS newest FROM (
+    SELECT {_cleaned_cols()}, 0 AS source FROM landed_f WHERE is_valid
+    UNION ALL SELECT {_cleaned_cols()}, file_rank FROM ({_flagged('feed_r')}) WHERE is_valid))
+WHERE source = newest"""
+)
+
+INCOMING_ROW_OUTCOMES_SQL = _with(
+    f"""SELECT {_EIGHT}, src_file,
+  CASE WHEN transaction_id IN (SELECT transaction_id FROM landed_n WHERE transaction_id IS NOT NULL)
+         OR (transaction_id IS NULL AND EXISTS (SELECT 1 FROM landed_n l WHERE l.transaction_id IS NULL AND {_null_safe('l', 'f', COLS[1:])}))
+       THEN 'already_stored' WHEN NOT is_valid THEN 'rejected'
+       WHEN c_transaction_id IN (SELECT transaction_id FROM silver_before) THEN 'id_known' ELSE 'loaded' END AS outcome
+FROM ({_flagged('feed_n')}) f"""
+)
+
+MONTHLY_REPORT_WITH_TAX_SQL = _with(
+    _monthly("facts_after").replace("AS total_transactions", "AS total_transactions, CAST(SUM(tax) AS DECIMAL(28,6)) AS total_tax")
+)
+
+# The runs of the log in order, and for each file the runs that load it into bronze, into silver and error,
+# and into the star, if each stopped run is rerun before any other file runs.
+RUN_CTES = (
+    SEQUENCE_CTES
+    + """,
+replayed AS (SELECT r.*, ROW_NUMBER() OVER (ORDER BY started_at, run_id) AS place FROM load_runs r
+             WHERE src_file IN (SELECT src_file FROM txn_feed)),
+file_runs AS (SELECT src_file, MIN(place) AS bronze_run, MIN(place) FILTER (WHERE stage_reached <> 'bronze') AS silver_run,
+                     MIN(place) FILTER (WHERE stage_reached IN ('star', 'reports')) AS star_run FROM replayed GROUP BY 1)"""
+)
+
+QUARANTINE_AGING_SQL = f"""WITH {RUN_CTES},
+errors AS (SELECT transaction_id, 0 AS place FROM landed_f WHERE NOT is_valid
+           UNION ALL SELECT transaction_id, silver_run FROM seq_added_f JOIN file_runs USING (src_file) WHERE NOT is_valid)
+SELECT transaction_id, error_rows, run_id AS first_run_id, (SELECT COUNT(*) FROM replayed) + 1 - greatest(e.place, 1) AS runs_rejected
+FROM (SELECT transaction_id, COUNT(*) AS error_rows, MIN(place) AS place FROM errors GROUP BY 1) e LEFT JOIN replayed ON e.place = replayed.place"""
+
+CUSTOMER_FIRST_SEEN_SQL = f"""WITH {RUN_CTES},
+seen AS (SELECT customer_id, transaction_date, 0 AS place FROM silver_before
+         UNION ALL SELECT customer_id, transaction_date, star_run FROM seq_silver_added JOIN file_runs USING (src_file))
+SELECT customer_id, first_transaction_date, run_id AS first_run_id
+FROM (SELECT customer_id, MIN(transaction_date) AS first_transaction_date, MIN(place) AS place FROM seen GROUP BY 1) s
+LEFT JOIN replayed ON s.place = replayed.place"""
+
+BRONZE_GROWTH_BY_RUN_SQL = f"""WITH {RUN_CTES},
+new_products AS (SELECT DISTINCT s.product_id, product_name, src_file FROM seq_silver_added s
+                 WHERE product_id NOT IN (SELECT product_id FROM silver_before)
+                   AND NOT EXISTS (SELECT 1 FROM seq_silver_added e WHERE e.product_id = s.product_id AND e.file_rank < s.file_rank)),
+gained AS (SELECT r.*, (SELECT COUNT(*) FROM txn_feed f WHERE f.src_file = r.src_file) AS incoming_rows,
+  (SELECT COUNT(*) FROM seq_added a WHERE a.src_file = r.src_file AND r.place = bronze_run) AS new_rows,
+  (SELECT COUNT(*) FROM seq_silver_added a WHERE a.src_file = r.src_file AND r.place = silver_run) AS silver_added,
+  (SELECT COUNT(*) FROM seq_added_f a WHERE NOT is_valid AND a.src_file = r.src_file AND r.place = silver_run) AS error_added,
+  (SELECT COUNT(*) FROM new_products a WHERE a.src_file = r.src_file AND r.place = star_run) AS dim_product_added,
+  (SELECT COUNT(*) FROM seq_silver_added a WHERE a.src_file = r.src_file AND r.place = star_run) AS facts_added
+  FROM replayed r JOIN file_runs USING (src_file))
+SELECT run_id, src_file, started_at, stage_reached, incoming_rows,
+       (SELECT COUNT(*) FROM landed_n) + CAST(coalesce(SUM(new_rows) OVER (ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS stored_rows,
+       new_rows, silver_added, error_added, dim_product_added, facts_added FROM gained"""
+
+_RESHAPED_TEXT = _normalized(
+    "(SELECT * REPLACE (CAST(quantity AS VARCHAR) AS quantity) FROM feed_reshaped)", [c for c, _ in RESHAPED_SPEC], ["src_file"]
+)
+_RESHAPED_COLS = [c for c, _ in RESHAPED_SPEC]
+
+# Doubles of this feed print without an exponent.
+RESHAPED_FEED_REFRESH_SQL = f"""
+WITH r AS ({_RESHAPED_TEXT}),
+bronze AS (SELECT * FROM r f WHERE NOT EXISTS (
+  SELECT 1 FROM r e WHERE e.src_file < f.src_file AND e.transaction_id IS NOT DISTINCT FROM f.transaction_id
+    AND (f.transaction_id IS NOT NULL OR ({_null_safe('e', 'f', _RESHAPED_COLS)})))),
+flagged AS ({_flagged('bronze', RESHAPED_SPEC)})
+SELECT {', '.join(_RESHAPED_COLS)}, src_file,
+       CASE WHEN NOT is_valid THEN 'error' WHEN NOT EXISTS (SELECT 1 FROM flagged e WHERE e.is_valid AND e.c_transaction_id = f.c_transaction_id
+            AND e.src_file < f.src_file) THEN 'silver' END AS routed_to
+FROM flagged f"""

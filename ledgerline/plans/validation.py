@@ -231,3 +231,14 @@ def validation_partition_counts(spark: SparkSession, input_dir: str) -> DataFram
         F.count(F.when(F.col("__kind") == 4, 1)).alias("error_rows"),
     )
     return out
+
+
+def incoming_row_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every feed row and where one load leaves it: already_stored, rejected, id_known or loaded."""
+    state = OneLoad(spark, input_dir)
+    identity = incremental.row_identity("transaction_id", TRANSACTION_COLUMNS)
+    marked = incremental.marked_known(normalized_feed(spark, input_dir), identity, state.bronze_before, identity, "__stored")
+    flagged = routing.flag_columns(marked, state.spec)
+    known = incremental.marked_known(flagged, routing.cleaned_value("transaction_id"), state.silver_before, F.col("transaction_id"), "__in_silver")
+    outcome = F.when(F.col("__stored"), "already_stored").when(~F.col(routing.IS_VALID), "rejected").when(F.col("__in_silver"), "id_known")
+    return known.select(*TRANSACTION_COLUMNS, "src_file", outcome.otherwise("loaded").alias("outcome"))

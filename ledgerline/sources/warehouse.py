@@ -118,17 +118,18 @@ class Warehouse:
         if changes:
             raise SchemaDriftError(name, changes)
 
-    def append(self, name: str, batch: DataFrame, run_id: int) -> int:
-        """Append the batch tagged with ``run_id``; returns the rows written.
+    def append(self, name: str, batch: DataFrame, run_id: int | None) -> int:
+        """Append the batch tagged with ``run_id``, or by its own ``load_run`` column if that is None; returns the rows written.
 
         Refuses (``SchemaDriftError``) when the batch's columns differ from the
         stored table's; the table is then left unchanged.
         """
-        self.check_drift(name, batch)
+        tag = F.lit(run_id) if run_id is not None else F.col(LOAD_RUN)
+        self.check_drift(name, batch if run_id is not None else batch.drop(LOAD_RUN))
         stored = self.read_stored(name)
-        columns = [c for c in stored.columns if c != LOAD_RUN] if stored is not None else batch.columns
+        columns = [c for c in (stored if stored is not None else batch).columns if c != LOAD_RUN]
         obs = Observation(f"append_{uuid.uuid4().hex}")
-        out = batch.select(*columns, F.lit(run_id).cast("bigint").alias(LOAD_RUN))
+        out = batch.select(*columns, tag.cast("bigint").alias(LOAD_RUN))
         out.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(self._current(name) or self._next(name))
         return int(obs.get["rows"])
 
