@@ -81,10 +81,11 @@ class LogState:
     previous_finished: bool
     routed_upto: int
     starred_upto: int
+    reported_upto: int
 
 
 def log_state(wh: Warehouse) -> LogState:
-    """Next run id, whether the latest run finished, and the silver and star watermarks.
+    """Next run id, whether the latest run finished, and the watermarks of silver, star and reports.
 
     One aggregate over the run log (one row per stage a run logged). A run logs
     'started' first and its last stage when it ends or stops, so a run that
@@ -92,7 +93,7 @@ def log_state(wh: Warehouse) -> LogState:
     """
     log = wh.read("runs")
     if log is None:
-        return LogState(1, True, -1, -1)
+        return LogState(1, True, -1, -1, -1)
     row = log.agg(
         F.max("run_id").alias("top"),
         F.max(F.when(F.col("stage").isin(*ROUTED), F.col("run_id"))).alias("routed"),
@@ -100,10 +101,9 @@ def log_state(wh: Warehouse) -> LogState:
         F.max(F.when(F.col("stage").isin(*FINISHED), F.col("run_id"))).alias("finished"),
     ).first()
     if row["top"] is None:
-        return LogState(1, True, -1, -1)
-    routed = -1 if row["routed"] is None else int(row["routed"])
-    starred = -1 if row["starred"] is None else int(row["starred"])
-    return LogState(int(row["top"]) + 1, row["finished"] == row["top"], routed, starred)
+        return LogState(1, True, -1, -1, -1)
+    upto = [-1 if row[name] is None else int(row[name]) for name in ("routed", "starred", "finished")]
+    return LogState(int(row["top"]) + 1, row["finished"] == row["top"], *upto)
 
 
 def next_run_id(wh: Warehouse) -> int:
@@ -162,6 +162,22 @@ def rebuild_reports(wh: Warehouse, result: RunResult | None = None) -> None:
         result.added["customer_monthly_totals"] = n2
 
 
+def touched_customers(wh: Warehouse, after_run: int) -> DataFrame:
+    """The customers who gained facts in runs after ``after_run``."""
+    return wh.read_since("facts", after_run).select("customer_id").distinct()
+
+
+def update_reports(wh: Warehouse, after_run: int, result: RunResult) -> None:
+    """Bring both reports up to date by computing only the rows of customers who gained facts after ``after_run``.
+
+    All other rows are carried over as they are stored.
+    """
+    facts = wh.read("facts").join(touched_customers(wh, after_run), "customer_id", "left_semi")
+    for name, report in (("customer_insights", reports.customer_insights), ("customer_monthly_totals", reports.customer_monthly_totals)):
+        untouched = wh.read(name).join(touched_customers(wh, after_run), "customer_id", "left_anti")
+        result.added[name] = wh.replace(name, untouched.unionByName(report(facts)))
+
+
 def refresh(
     wh: Warehouse,
     feed: DataFrame,
@@ -170,9 +186,12 @@ def refresh(
     source_run: int | None = None,
     label: str | None = None,
     stop_after: str | None = None,
+    only_touched: bool = False,
 ) -> RunResult:
     """Load one batch through all layers; ``stop_after`` names the last stage to run.
 
+    With ``only_touched``, the reports are not rebuilt but updated for the customers who gained facts.
+
     ``source_run`` is an outside id of the run (a scheduler's run id, a stream's
     batch id), kept in the run log.
     """
@@ -205,7 +224,10 @@ def refresh(
     if stop_after == "star":
         return stop("star")
 
-    rebuild_reports(wh, result)
+    if only_touched and wh.exists("customer_insights") and wh.exists("customer_monthly_totals"):
+        update_reports(wh, state.reported_upto, result)
+    else:
+        rebuild_reports(wh, result)
     return stop("reports")
 
 

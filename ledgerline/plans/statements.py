@@ -607,3 +607,14 @@ SELECT {', '.join(_RESHAPED_COLS)}, src_file,
        CASE WHEN NOT is_valid THEN 'error' WHEN NOT EXISTS (SELECT 1 FROM flagged e WHERE e.is_valid AND e.c_transaction_id = f.c_transaction_id
             AND e.src_file < f.src_file) THEN 'silver' END AS routed_to
 FROM flagged f"""
+
+TOUCHED_CUSTOMER_REPORTS_SQL = _with_sequence(
+    f"""SELECT m.*, customer_id IN (SELECT customer_id FROM seq_silver_added WHERE file_rank = (SELECT MAX(file_rank) FROM ranked_files)) AS refreshed
+FROM ({_monthly('seq_facts')}) m"""
+)
+
+STORED_KEY_INDEX_SQL = _with_sequence(
+    """SELECT transaction_id, src_file, COUNT(*) AS bronze_rows
+FROM (SELECT transaction_id, NULL AS src_file FROM landed_n UNION ALL SELECT transaction_id, src_file FROM seq_added)
+WHERE transaction_id IS NOT NULL GROUP BY 1, 2"""
+)

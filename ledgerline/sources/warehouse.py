@@ -30,6 +30,7 @@ commits its files at job end, so an executor lost mid-write only reruns tasks.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
@@ -118,7 +119,7 @@ class Warehouse:
         if changes:
             raise SchemaDriftError(name, changes)
 
-    def append(self, name: str, batch: DataFrame, run_id: int | None) -> int:
+    def append(self, name: str, batch: DataFrame, run_id: int | None, partition_by: Sequence[str] = ()) -> int:
         """Append the batch tagged with ``run_id``, or by its own ``load_run`` column if that is None; returns the rows written.
 
         Refuses (``SchemaDriftError``) when the batch's columns differ from the
@@ -130,7 +131,9 @@ class Warehouse:
         columns = [c for c in (stored if stored is not None else batch).columns if c != LOAD_RUN]
         obs = Observation(f"append_{uuid.uuid4().hex}")
         out = batch.select(*columns, tag.cast("bigint").alias(LOAD_RUN))
-        out.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(self._current(name) or self._next(name))
+        out.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").partitionBy(*partition_by).parquet(
+            self._current(name) or self._next(name)
+        )
         return int(obs.get["rows"])
 
     def replace(self, name: str, table: DataFrame, run_id: int | None = None) -> int:
