@@ -48,6 +48,9 @@ FORMS = frozenset(("form", "fieldset"))
 #: Elements that end an open paragraph or list item of the same kind.
 SAME_ENDS = frozenset("li dt dd tr td th option".split())
 WHOLE = frozenset(("article", "main"))
+HEAD = frozenset("title meta link style script noscript template base".split())
+#: Elements nested deeper than this hang on the one at this depth, as in browsers.
+DEEPEST = 512
 
 
 class _Page(HTMLParser):
@@ -76,7 +79,19 @@ class _Page(HTMLParser):
         self._end_block()
         del self.open[depth:]
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Read ``<![...`` as a comment up to the next ``>`` or the end, as browsers do."""
+        end = self.parse_bogus_comment(i, report)
+        return end if end >= 0 else len(self.rawdata)
+
+    def _end_head(self) -> None:
+        """Authors may leave out the end of the head; what can't be in it ends it."""
+        if self.tags[self.open[-1]] == "head":
+            self._close(len(self.open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD:
+            self._end_head()
         if tag == "br":
             self.words.append(" ")
         if tag == "a":
@@ -91,7 +106,7 @@ class _Page(HTMLParser):
         if self.tags[self.open[-1]] == "p" and tag not in INLINE:
             self._close(len(self.open) - 1)
         self.tags.append(tag)
-        self.parents.append(self.open[-1])
+        self.parents.append(self.open[min(len(self.open), DEEPEST) - 1])
         self.cut.append(self.cut[self.open[-1]] or _unwanted(tag, attrs))
         self.open.append(len(self.tags) - 1)
         if doubts := _doubtful(tag, attrs):
@@ -106,6 +121,8 @@ class _Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         if not self.cut[self.open[-1]]:
             self.words.append(data)
             self.linked += len(data) if self.links else 0
@@ -144,9 +161,9 @@ def _cut(page: _Page, earned: list[float]) -> list[bool]:
     """
     held = [0.0] * len(page.tags)
     for (element, _, _), points in zip(page.blocks, earned):
-        while element >= 0:
-            held[element] += points
-            element = page.parents[element]
+        held[element] += points
+    for element in range(len(held) - 1, 0, -1):  # parents come before their children
+        held[page.parents[element]] += held[element]
 
     def above(element: int) -> Iterator[int]:
         while (element := page.parents[element]) >= 0:
@@ -156,7 +173,9 @@ def _cut(page: _Page, earned: list[float]) -> list[bool]:
     outer = {up for i in whole for up in above(i)}
     article = max((i for i in whole if i not in outer), key=lambda i: held[i], default=0)
     around = {article, *above(article)}
-    inside = {i: article in above(i) for i in page.doubts}
+    inside = [False] * len(page.tags)
+    for i in range(1, len(inside)):
+        inside[i] = page.parents[i] == article or inside[page.parents[i]]
 
     def most(elements: list[int]) -> bool:
         points = sum(held[i] for i in elements)

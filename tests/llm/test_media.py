@@ -1,6 +1,7 @@
 """Vector search, web pages and SentencePiece coding."""
 
 import os
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -76,6 +77,31 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize(
+    "html,text",
+    [
+        ("<p>One <![foo[ x ]]> two</p><p>three<![CDATA[ y ]]></p>", "One two three"),
+        ("<p>One</p><![bar[", "One"),
+        ("<html><head><title>T</title><p>text", "text"),
+        ("<html><head><title>T</title><meta charset=utf-8>plain <b>text</b>", "plain text"),
+        ("<head><title>T</title><script>x</script></head><body><p>text</body>", "text"),
+    ],
+)
+def test_main_text_of_careless_pages(html, text):
+    assert main_text(html) == text
+
+
+def test_deeply_nested_page_takes_time_in_proportion():
+    def seconds(depth):
+        start = time.process_time()
+        assert main_text("<div class=note-widget>" * depth + "a word") == main_text("<div>" * depth + "a word") == "a word"
+        assert "a word" in main_text("<div class=note-widget>a word " * depth)
+        return time.process_time() - start
+
+    seconds(100)
+    assert seconds(10_000) < 40 * seconds(1_000) + 1
+
+
 @pytest.mark.parametrize(
     "html",
     [
