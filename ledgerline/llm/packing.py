@@ -39,6 +39,8 @@ from ledgerline.llm.tokens import END_ID, FILE_OPTIONS, with_ids
 SEQUENCE = 2048
 WINDOW_SEQUENCES = 32
 LEAST_SHARE = 64
+#: Turns that are added up together; only a sum for each such stretch meets in one task.
+TURNS = 10_000
 
 
 def served(totals: np.ndarray, windows: int, w: np.ndarray) -> np.ndarray:
@@ -100,7 +102,10 @@ def _spread(placed: DataFrame, windows: int, most: int) -> DataFrame:
     )
     runs = placed.where(shared).groupBy("turn", "queue", "block").agg(F.min("start").alias("first"), F.sum("n_tokens").alias("tokens"))
     earlier = lambda window: F.coalesce(F.sum("tokens").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    turns = runs.groupBy("turn").agg(F.sum("tokens").alias("tokens")).select("turn", earlier(Window.orderBy("turn")).alias("before_turn"))
+    turns = runs.groupBy("turn", F.floor(F.col("turn") / TURNS).alias("stretch")).agg(F.sum("tokens").alias("tokens"))
+    stretches = turns.groupBy("stretch").agg(F.sum("tokens").alias("tokens")).select("stretch", earlier(Window.orderBy("stretch")).alias("before_stretch"))
+    turns = turns.withColumn("in_stretch", earlier(Window.partitionBy("stretch").orderBy("turn"))).join(stretches, "stretch")
+    turns = turns.select("turn", (F.col("before_stretch") + F.col("in_stretch")).alias("before_turn"))
     moves = (
         runs.withColumn("in_turn", earlier(Window.partitionBy("turn").orderBy("queue", "block")))
         .join(turns, "turn")

@@ -178,10 +178,12 @@ def redacted(docs: DataFrame, mark: str = "[secret]", reach: int = REACH) -> Dat
     inside = lambda s, o: (o["start"] <= s["start"]) & (o["end"] >= s["end"]) & (o["end"] - o["start"] > s["end"] - s["start"])
     outer = F.filter("spans", lambda s: ~F.exists("spans", lambda o: inside(s, o)))
     last_first = F.sort_array(F.array_distinct(F.transform(outer, lambda s: F.struct(s["start"], s["end"]))), asc=False)
-    spans = found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), last_first.alias("_spans")).dropDuplicates(["_id", "_hash"])
+    spans = found.select("doc_id", "text_hash", last_first.alias("spans")).dropDuplicates(["doc_id", "text_hash"])
     cut = F.expr(
-        f"""aggregate(_spans, named_struct('text', text, 'to', bigint(9223372036854775807)), (a, s) -> named_struct(
+        f"""aggregate(spans, named_struct('text', row.text, 'to', bigint(9223372036854775807)), (a, s) -> named_struct(
             'text', concat(substring(a.text, 1, int(s.start)), '{mark}', substring(a.text, int(least(s.end, a.to)) + 1)), 'to', s.start), a -> a.text)"""
     )
-    same = docs["doc_id"].eqNullSafe(spans["_id"]) & (F.xxhash64(docs["text"]) == spans["_hash"])
-    return docs.join(spans, same, "left").withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(cut)).select(*docs.columns)
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))  # no other column can clash with these
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("row.text") == F.col("text_hash"))
+    masked = rows.join(spans, same, "left").withColumn("masked", F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(cut))
+    return masked.select(*[F.col("masked" if c == "text" else f"row.`{c}`").alias(c) for c in docs.columns])
