@@ -3,7 +3,7 @@
 The plan strips each checked column once, cleans the stripped text once, and
 derives every check from those two values, in three stacked projections that
 Catalyst keeps apart (it does not collapse projections that would repeat a
-regex). Any table and any spec work: columns are looked up by name, and a
+regex, and ``ONCE`` keeps filters above them). Any table and any spec work: columns are looked up by name, and a
 non-string column is checked on its text form (a double 3.0 as '3.0').
 """
 
@@ -25,6 +25,9 @@ from ledgerline.functions.cleaning import (
 from ledgerline.spec import DATE, DECIMAL, INTEGER, ColumnSpec
 
 IS_VALID = "is_valid"
+# Filters on the flag also read this column, which Spark takes for unpredictable. So it doesn't
+# move them below the projections, where it would compute all checks a second time.
+ONCE = "__once"
 
 
 def _text(df: DataFrame, name: str) -> Column:
@@ -83,7 +86,7 @@ def flag_columns(df: DataFrame, spec: ColumnSpec, decimal_type: str = DEFAULT_DE
     oks = [ok(n, t).alias(_ok(n)) for n, t in checked]
     flagged = cleaned_df.select(*base, *[_c(n) for n, _ in checked], *oks)
     valid = reduce(lambda a, b: a & b, [F.col(_ok(n)) for n, _ in checked], F.lit(True))
-    return flagged.withColumn(IS_VALID, valid)
+    return flagged.withColumns({IS_VALID: valid, ONCE: F.spark_partition_id()})
 
 
 def _cleaned_select(spec: ColumnSpec) -> list[Column]:
@@ -100,12 +103,12 @@ def route_rows(df: DataFrame, spec: ColumnSpec) -> DataFrame:
 
 def valid_of(flagged: DataFrame, spec: ColumnSpec, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """The valid rows of ``flag_columns`` output, cleaned and typed in spec order."""
-    return flagged.where(F.col(IS_VALID)).select(*_cleaned_select(spec), *keep)
+    return flagged.where(F.col(IS_VALID) & (F.col(ONCE) >= 0)).select(*_cleaned_select(spec), *keep)
 
 
 def invalid_of(flagged: DataFrame, columns: list[str] | tuple[str, ...]) -> DataFrame:
     """The invalid rows of ``flag_columns`` output, with the given raw columns."""
-    return flagged.where(~F.col(IS_VALID)).select(*columns)
+    return flagged.where(~F.col(IS_VALID) & (F.col(ONCE) >= 0)).select(*columns)
 
 
 def valid_cleaned(df: DataFrame, spec: ColumnSpec, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:

@@ -47,7 +47,7 @@ def rejection_reasons(spark: SparkSession, input_dir: str) -> DataFrame:
     """For each rejected feed row: raw id, file and the spec columns that failed, in spec order."""
     spec = read_spec(spark, input_dir)
     flagged = routing.flag_columns(normalized_feed(spark, input_dir), spec)
-    return flagged.where(~F.col(routing.IS_VALID)).select(
+    return flagged.where(~F.col(routing.IS_VALID) & (F.col(routing.ONCE) >= 0)).select(
         "transaction_id", "src_file", routing.failed_columns(flagged, spec).alias("failed_columns")
     )
 

@@ -6,6 +6,7 @@ import io
 import pytest
 
 from ledgerline.plans import ingest, reports, validation
+from ledgerline.plans.state import OneLoad
 from tests.conftest import data_dir
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct")
@@ -52,3 +53,9 @@ def test_top_k_per_month_limits_before_the_shuffle(spark):
 def test_inputs_are_scanned_once_per_use(spark, job, most):
     plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") <= most
+
+
+def test_checks_are_computed_once_a_row(spark):
+    rows = OneLoad(spark, data_dir("sf0.001")).silver_before
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Filter") < plan.index("regexp_replace")  # the filter stays above what it reads
