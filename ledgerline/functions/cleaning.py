@@ -18,7 +18,6 @@ YMD_DASH = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 YMD_SLASH = r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$"
 DMY_DASH = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"
 DMY_SLASH = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
-DATE_SHAPES = (YMD_DASH, YMD_SLASH, DMY_DASH, DMY_SLASH)
 # The four shapes as one alternation, so a value is scanned once.
 ANY_DATE_SHAPE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2}|[0-9]{2}-[0-9]{2}-[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})$"
 DATE_FORMATS = ((YMD_DASH, "yyyy-MM-dd"), (DMY_DASH, "dd-MM-yyyy"), (DMY_SLASH, "dd/MM/yyyy"))

@@ -93,6 +93,23 @@ def product_monthly_totals(facts: DataFrame) -> DataFrame:
     )
 
 
+def product_name_periods(silver: DataFrame) -> DataFrame:
+    """Every name that a product has had, with the first and last day of the period in which it applied.
+
+    A product's name on a day is the one on most of its rows of that day, ties going to
+    the first by code points. The last period has no last day. Rows without a date or name
+    don't count. Rows are counted by day first, so a window over a product holds one row a day.
+    """
+    named = silver.where("transaction_date IS NOT NULL AND product_name IS NOT NULL")
+    counted = named.groupBy("product_id", "transaction_date", "product_name").agg((-F.count(F.lit(1))).alias("less"))
+    daily = counted.groupBy("product_id", "transaction_date").agg(F.min(F.struct("less", "product_name"))["product_name"].alias("product_name"))
+    by_day = Window.partitionBy("product_id").orderBy("transaction_date")
+    changes = daily.withColumn("__before", F.lag("product_name").over(by_day)).where("__before IS NULL OR __before != product_name")
+    return changes.select(
+        "product_id", "product_name", F.col("transaction_date").alias("valid_from"), F.date_sub(F.lead("transaction_date").over(by_day), 1).alias("valid_to")
+    )
+
+
 def monthly_totals_all_customers(facts: DataFrame) -> DataFrame:
     """Spend, tax, items, distinct transactions and active customers per calendar month."""
     return facts.groupBy(*_year_month()).agg(

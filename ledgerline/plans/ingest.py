@@ -72,16 +72,3 @@ def schema_drift_guard(spark: SparkSession, input_dir: str) -> DataFrame:
     except SchemaDriftError as refused:
         return changes_frame(spark, refused.changes)
     return changes_frame(spark, [])
-
-
-def bronze_after_drift_attempt(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Bronze after the refused append of the reshaped batch: exactly the landed rows."""
-    wh = Warehouse(spark, new_work_dir(spark, "drift"))
-    wh.append("bronze", layers.normalized_batch(read_input(spark, input_dir, "txn_landed")), 0)
-    try:
-        wh.append("bronze", read_input(spark, input_dir, "feed_reshaped").drop("src_file"), 1)
-    except SchemaDriftError:
-        pass
-    return wh.read("bronze")
-
-

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ledgerline.operators import reports
 from ledgerline.plans import layers, runs
+from ledgerline.plans.state import OneLoad
 from ledgerline.session import new_work_dir
 from ledgerline.sources.inputs import read_input, read_spec
 from ledgerline.sources.warehouse import Warehouse
@@ -129,6 +130,13 @@ def monthly_report_with_tax(spark: SparkSession, input_dir: str) -> DataFrame:
     return wh.read("customer_monthly_totals")
 
 
+def dim_product_history(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The stored history of product names, from silver after one load; the dimension itself ignores renames."""
+    wh = new_warehouse(spark, "product-history")
+    wh.replace("gold/dim_product_history", reports.product_name_periods(OneLoad(spark, input_dir).silver_after))
+    return wh.read("gold/dim_product_history")
+
+
 def end_to_end_refresh(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rows before, after and added per table for one load of the feed through every layer."""
     wh, spec = seeded(spark, input_dir, "e2e")

@@ -618,3 +618,14 @@ STORED_KEY_INDEX_SQL = _with_sequence(
 FROM (SELECT transaction_id, NULL AS src_file FROM landed_n UNION ALL SELECT transaction_id, src_file FROM seq_added)
 WHERE transaction_id IS NOT NULL GROUP BY 1, 2"""
 )
+
+DIM_PRODUCT_HISTORY_SQL = _with(
+    """SELECT product_id, product_name, day AS valid_from,
+       CAST(LEAD(day) OVER (PARTITION BY product_id ORDER BY day) - 1 AS DATE) AS valid_to
+FROM (SELECT *, LAG(product_name) OVER (PARTITION BY product_id ORDER BY day) AS before FROM (
+  SELECT product_id, transaction_date AS day, product_name,
+         ROW_NUMBER() OVER (PARTITION BY product_id, transaction_date ORDER BY COUNT(*) DESC, product_name) AS place
+  FROM silver_after WHERE transaction_date IS NOT NULL AND product_name IS NOT NULL GROUP BY 1, 2, 3)
+  WHERE place = 1)
+WHERE before IS DISTINCT FROM product_name"""
+)

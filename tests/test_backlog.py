@@ -101,3 +101,11 @@ def test_rebuilt_report_takes_on_a_column(spark, new_warehouse):
     wh.replace("customer_monthly_totals", reports.customer_monthly_totals(wh.read("facts"), with_tax=True))
     (month,) = wh.read("customer_monthly_totals").collect()
     assert str(month["total_tax"]) == "1.500000" and month["total_transactions"] == 2
+
+
+def test_names_of_a_product_over_time(spark):
+    days = [(1, "Cup"), (1, "Cup"), (1, "Mug"), (2, "Cup"), (5, "cup"), (5, "Tea cup"), (7, "Cup"), (None, "Jar"), (9, None)]
+    silver = spark.createDataFrame([(1, f"2024-01-0{d}" if d else None, n) for d, n in days], "product_id int, day string, product_name string")
+    found = reports.product_name_periods(silver.withColumn("transaction_date", F.col("day").cast("date")))
+    periods = sorted((str(r["valid_from"])[-1], r["product_name"], str(r["valid_to"])[-1]) for r in found.collect())
+    assert periods == [("1", "Cup", "4"), ("5", "Tea cup", "6"), ("7", "Cup", "e")]  # the last has no end: None
