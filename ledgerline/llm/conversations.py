@@ -1,27 +1,27 @@
 """Repair of conversations: cheapest edits that make user and assistant take turns.
 
-A sound conversation may begin with a system turn and then has pairs of a user
-and an assistant turn; the first letter of a role decides. Turns can have faults: they are blank, repeat an
-earlier turn (same role and text), or are cut off (no ``.``, ``!`` or ``?`` at the end). Edits and
-their costs are: keep a turn (K, 0), give it the role of user or assistant (R, 3), delete it
-(D, 4), insert an empty one (I, 3). Blank and repeated turns must go; a turn that is
-cut off and stays costs 3 more. Among the cheapest edits, those whose letters come first in
-ASCII order are taken.
-
-The roles and faults of a conversation make up its signature, a letter for each
-turn. Conversations that end alike share the nodes of an automaton for their
-common endings: signatures are sorted from the end, and only the nodes before the
-ending shared with the last one are new. A node holds, for each state of
-the grammar, what the rest of the conversation costs and the edit that this begins with, so
-both are found once for all conversations.
-
-A long conversation is read by several tasks, each giving a piece of its
-signature. Only its repaired text passes through one task, in order and a batch at a time.
+A sound conversation may begin with a system turn and then has pairs of a user and an
+assistant turn; the first letter of a role decides. Turns can have faults: they are blank,
+repeat an earlier turn (same role and text), or are cut off (no ``.``, ``!`` or ``?`` at
+the end). Edits and their costs are: keep a turn (K, 0), give it the role of user or
+assistant (R, 3), delete it (D, 4), insert an empty one (I, 3). Blank and repeated turns
+must go; a turn that is cut off and stays costs 3 more. Among the cheapest edits, those
+whose letters come first in ASCII order are taken.
+
+The roles and faults of a conversation make up its signature, a letter for each turn.
+Conversations that end alike share the nodes of an automaton for their common endings:
+signatures are sorted from the end, and only the nodes before the ending shared with the
+last one are new. A node holds, for each state of the grammar, what the rest of the
+conversation costs and the edit that this begins with, so both are found once for all
+conversations.
+
+A long conversation is read by several tasks, each giving a piece of its signature. Only
+its repaired text passes through one task, in order and a batch at a time.
 
 Turns go by ``turn`` (nulls first), then by role and text, where a hash decides between
-long texts that begin alike. Null texts are
-blank, and a null role is none. A null ``conv_id`` is a conversation of its own. Repeated
-rows are repeated turns. An empty table gives no conversations, and other columns are not read.
+long texts that begin alike. Null texts are blank, and a null role is none. A null
+``conv_id`` is a conversation of its own. Repeated rows are repeated turns. An empty table
+gives no conversations, and other columns are not read.
 """
 
 from __future__ import annotations

@@ -1,24 +1,23 @@
 """Language identification with a string kernel.
 
 Two texts are alike by the n-grams, of one to four letters, that occur in both: their
-number over the geometric mean of how many each text has (a blended-spectrum
-presence kernel). A Nyström approximation describes every text by its likeness to
-a few landmark texts, and one ridge regression per language on that description
-tells its language from the rest. Whole batches of texts are scored by
-matrix products.
+number over the geometric mean of how many each text has (a blended-spectrum presence
+kernel). A Nyström approximation describes every text by its likeness to a few landmark
+texts, and one ridge regression per language on that description tells its language from
+the rest. Whole batches of texts are scored by matrix products.
 
 Letters are the bytes of UTF-8 text, A-Z in lower case; digits, punctuation and white
-space are blanks, and a run of blanks counts as one. N-grams are told apart by a hash
-of ``BUCKETS`` values.
+space are blanks, and a run of blanks counts as one. N-grams are told apart by a hash of
+``BUCKETS`` values.
 
-The models are fitted on at most ``per_language`` different texts of each language,
-picked by a hash, and landmarks are spread evenly over the languages. Only their
-n-grams, one bit per bucket, reach the driver.
+The models are fitted on at most ``per_language`` different texts of each language, picked
+by a hash, and landmarks are spread evenly over the languages. Only their n-grams, one bit
+per bucket, reach the driver.
 
 A null text, or one without a letter, is ``und`` with score 0, as is every text where
-nothing was labelled. Texts count in full. Each input row gives one result row, also
-where rows or ids repeat, and an empty table gives none. Of the other columns only
-``lang`` is read, and only for learning.
+nothing was labelled. Texts count in full. Each input row gives one result row, also where
+rows or ids repeat, and an empty table gives none. Of the other columns only ``lang`` is
+read, and only for learning.
 """
 
 from __future__ import annotations

@@ -1,23 +1,22 @@
 """Spelling variants of words: which words differ by one letter, and which of them is the usual form.
 
-All words are kept in a trie, stored as a table of edges. A search follows
-every word through it, level by level: a state (word, position in it, node,
-edits so far) joins the edges that leave its node, and moves on along the
-word's next letter, or along another edge as its one edit. A state that has read its
-whole word with one edit, at a node where another word ends, has found a neighbour.
-
-One edit leaves either the first or the last half of a word as it is. So the trie also holds
-every word backwards, and each search starts where the first half of its word
-leads, where few edges leave a node. An edge names the letters that
-follow it, so that states which can't go on aren't kept.
-
-Every level is one join, so words of over ``LONGEST`` letters would take very many.
-They are compared with the words that share their first or last half instead,
-which finds the same neighbours.
-
-Letters are code points, and words compare exactly. Null words are ignored,
-repeated words count together, and an empty table gives an empty result. Other columns are not
-read.
+All words are kept in a trie, stored as a table of edges. A search follows every word
+through it, level by level: a state (word, position in it, node, edits so far) joins the
+edges that leave its node, and moves on along the word's next letter, or along another
+edge as its one edit. A state that has read its whole word with one edit, at a node where
+another word ends, has found a neighbour.
+
+One edit leaves either the first or the last half of a word as it is. So the trie also
+holds every word backwards, and each search starts where the first half of its word leads,
+where few edges leave a node. An edge names the letters that follow it, so that states
+which can't go on aren't kept.
+
+Every level is one join, so words of over ``LONGEST`` letters would take very many. They
+are compared with the words that share their first or last half instead, which finds the
+same neighbours.
+
+Letters are code points, and words compare exactly. Null words are ignored, repeated words
+count together, and an empty table gives an empty result. Other columns are not read.
 """
 
 from __future__ import annotations
