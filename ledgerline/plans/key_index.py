@@ -1,10 +1,9 @@
 """A stored index of the keys in bronze, so that a load finds its new rows without reading bronze.
 
-The index has a row for each raw transaction id (and for each different row without
-one) with the run that brought it and how many bronze rows it has. As all rows of a key come
-from one run, entries never change, and a load only adds its own. The entries are
-dealt into folders by a hash of the key; a load reads the folders that its keys
-fall into.
+The index has a row for each raw transaction id (and for each different row without one)
+with the run that brought it and how many bronze rows it has. As all rows of a key come
+from one run, entries never change, and a load only adds its own. The entries are dealt
+into folders by a hash of the key; a load reads the folders that its keys fall into.
 """
 
 from __future__ import annotations

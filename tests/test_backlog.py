@@ -14,10 +14,18 @@ from ledgerline.spec import TRANSACTION_SPEC, ColumnSpec
 from tests.test_runs import batch, row
 
 FEED = [
-    row("1", f="a"), row("1", price="2.00", f="a"), row("2", price="x", f="a"), row(None, cust="8", f="a"),
-    row("T1", cust="502", f="b"), row("2", f="b"), row("3", pid="7", name="Cup", f="b"), row(None, cust="8", f="b"),
-    row("3", f="c"), row("4", pid="7", name="Big cup", f="c"), row("5", cust="503", f="c"),
-]
+    row("1", f="a"),
+    row("1", price="2.00", f="a"),
+    row("2", price="x", f="a"),
+    row(None, cust="8", f="a"),
+    row("T1", cust="502", f="b"),
+    row("2", f="b"),
+    row("3", pid="7", name="Cup", f="b"),
+    row(None, cust="8", f="b"),
+    row("3", f="c"),
+    row("4", pid="7", name="Big cup", f="c"),
+    row("5", cust="503", f="c"),
+]
 ORDER = ["b", "a", "c"]
 
 
