@@ -12,6 +12,8 @@ so a caller can strip once and reuse the result for checking and cleaning.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, functions as F
 
 from ledgerline.functions.cleaning import (
@@ -44,9 +46,10 @@ def decimal_shape(c: Column, s: Column | None = None) -> Column:
     return is_present(c) & F.coalesce(s.rlike(DECIMAL_SHAPE), F.lit(False))
 
 
-def date_shape(c: Column, d: Column | None = None) -> Column:
+def date_shape(c: Column, d: Column | None = None, more: Sequence[str] = ()) -> Column:
+    """``more`` are shapes accepted beside the usual ones."""
     d = date_chars(c) if d is None else d
-    return is_present(c) & F.coalesce(d.rlike(ANY_DATE_SHAPE), F.lit(False))
+    return is_present(c) & F.coalesce(d.rlike("|".join([ANY_DATE_SHAPE, *more])), F.lit(False))
 
 
 def stripped(c: Column, tag: str) -> Column:

@@ -20,6 +20,9 @@ DMY_DASH = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"
 DMY_SLASH = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 # The four shapes as one alternation, so a value is scanned once.
 ANY_DATE_SHAPE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2}|[0-9]{2}-[0-9]{2}-[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})$"
+# Further shapes that a column spec can accept: a day with a time, and the days of YYYY/MM/DD.
+DAY_WITH_TIME = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$", "yyyy-MM-dd HH:mm:ss")
+SLASHED_DAY = (YMD_SLASH, "yyyy/MM/dd")
 DATE_FORMATS = ((YMD_DASH, "yyyy-MM-dd"), (DMY_DASH, "dd-MM-yyyy"), (DMY_SLASH, "dd/MM/yyyy"))
 
 

@@ -11,6 +11,9 @@ needed and ties go to the smallest product id.
 
 from __future__ import annotations
 
+from decimal import Decimal
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 MONEY_SUM = "decimal(28,6)"
@@ -189,3 +192,21 @@ def monthly_lifetime_reconciliation(insights: DataFrame, monthly: DataFrame) ->
             ).alias("matches"),
         )
     )
+
+
+def products_bought_together(bought: DataFrame, share: Decimal = Decimal("0.01")) -> DataFrame:
+    """Pairs of products that at least ``share`` of all customers bought both of, with their lift.
+
+    ``bought`` is a stored table of distinct (customer_id, product_id). A pair can't have more
+    buyers than either product, so only products with enough buyers are paired: on average
+    a customer buys few products, hence few can reach the share, whatever the number of products.
+    """
+    everyone = bought.select("customer_id").distinct().count()
+    enough = F.lit(ceil(share * everyone))
+    buyers = bought.groupBy("product_id").agg(F.count("*").alias("customers")).where(F.col("customers") >= enough)
+    common = bought.join(buyers, "product_id")
+    a, b = (common.select("customer_id", F.col("product_id").alias(f"product_{x}"), F.col("customers").alias(f"customers_{x}")) for x in "ab")
+    pairs = a.join(b, "customer_id").where("product_a < product_b").groupBy("product_a", "product_b", "customers_a", "customers_b")
+    both = pairs.agg(F.count("*").alias("customers_both")).where(F.col("customers_both") >= enough)
+    lift = F.col("customers_both").cast("double") * everyone / (F.col("customers_a").cast("double") * F.col("customers_b"))
+    return both.select("product_a", "product_b", "customers_both", "customers_a", "customers_b", lift.alias("lift"))

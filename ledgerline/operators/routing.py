@@ -16,6 +16,7 @@ from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from ledgerline.functions.checks import date_shape, decimal_shape, integer_shape, stripped
 from ledgerline.functions.cleaning import (
+    DATE_FORMATS,
     DEFAULT_DECIMAL,
     YMD_SLASH,
     clean_date_text,
@@ -69,7 +70,7 @@ def flag_columns(df: DataFrame, spec: ColumnSpec, decimal_type: str = DEFAULT_DE
             return clean_integer_text(text)
         if t == DECIMAL:
             return clean_decimal_text(text, decimal_type)
-        return clean_date_text(text)
+        return clean_date_text(text, (*DATE_FORMATS, *spec.more_dates))
 
     cleaned_df = stripped_df.select(
         *base, *[_t(n) for n, _ in checked], *[cleaned(n, t).alias(_c(n)) for n, t in checked]
@@ -81,7 +82,7 @@ def flag_columns(df: DataFrame, spec: ColumnSpec, decimal_type: str = DEFAULT_DE
             return integer_shape(raw, text) & value.isNotNull()
         if t == DECIMAL:
             return decimal_shape(raw, text) & value.isNotNull()
-        return date_shape(raw, text) & (F.coalesce(text.rlike(YMD_SLASH), F.lit(False)) | value.isNotNull())
+        return date_shape(raw, text, [shape for shape, _ in spec.more_dates]) & (F.coalesce(text.rlike(YMD_SLASH), F.lit(False)) | value.isNotNull())
 
     oks = [ok(n, t).alias(_ok(n)) for n, t in checked]
     flagged = cleaned_df.select(*base, *[_c(n) for n, _ in checked], *oks)

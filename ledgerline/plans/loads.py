@@ -16,6 +16,7 @@ from ledgerline.plans.state import OneLoad
 from ledgerline.session import new_work_dir
 from ledgerline.sources.inputs import read_input, read_spec
 from ledgerline.sources.warehouse import Warehouse
+from ledgerline.spec import ColumnSpec
 
 
 def new_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
@@ -37,6 +38,13 @@ def _loaded(spark: SparkSession, input_dir: str, purpose: str) -> tuple[Warehous
     return wh, result
 
 
+def refreshed(spark: SparkSession, input_dir: str, purpose: str) -> tuple[Warehouse, ColumnSpec]:
+    """A warehouse after the first load and one load of the feed, and the spec."""
+    wh, spec = seeded(spark, input_dir, purpose)
+    runs.refresh(wh, read_input(spark, input_dir, "txn_feed"), spec, label="txn_feed")
+    return wh, spec
+
+
 # First loads ---------------------------------------------------------------
 
 
@@ -137,6 +145,13 @@ def dim_product_history(spark: SparkSession, input_dir: str) -> DataFrame:
     return wh.read("gold/dim_product_history")
 
 
+def products_bought_together(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Pairs of products that at least one in a hundred customers bought both of, and how strongly they are linked."""
+    wh = new_warehouse(spark, "bought-together")
+    wh.replace("gold/customer_products", OneLoad(spark, input_dir).facts_after.select("customer_id", "product_id").distinct())
+    return reports.products_bought_together(wh.read("gold/customer_products"))
+
+
 def end_to_end_refresh(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rows before, after and added per table for one load of the feed through every layer."""
     wh, spec = seeded(spark, input_dir, "e2e")

@@ -629,3 +629,55 @@ FROM (SELECT *, LAG(product_name) OVER (PARTITION BY product_id ORDER BY day) AS
   WHERE place = 1)
 WHERE before IS DISTINCT FROM product_name"""
 )
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = _with(
+    """, bought AS (SELECT DISTINCT customer_id, product_id FROM facts_after),
+everyone AS (SELECT COUNT(DISTINCT customer_id) AS n FROM bought),
+buyers AS (SELECT product_id, COUNT(*) AS n FROM bought GROUP BY 1)
+SELECT p.*, a.n AS customers_a, b.n AS customers_b, CAST(customers_both * everyone.n AS DOUBLE) / (a.n * b.n) AS lift
+FROM (SELECT a.product_id AS product_a, b.product_id AS product_b, COUNT(*) AS customers_both
+      FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.product_id < b.product_id GROUP BY 1, 2) p
+JOIN buyers a ON a.product_id = product_a JOIN buyers b ON b.product_id = product_b, everyone
+WHERE customers_both * 100 >= everyone.n"""
+)
+
+# The difference between the facts of the whole backlog and of the backlog without its first file.
+_WITHOUT_FIRST_FILE = BACKLOG_LOAD_SQL.replace("txn_feed", "other_files")
+ROLL_BACK_FILE_SQL = f"""
+WITH other_files AS (SELECT * FROM txn_feed WHERE src_file <> (
+  SELECT f.src_file FROM txn_feed f LEFT JOIN load_runs r ON f.src_file = r.src_file
+  GROUP BY 1 ORDER BY MIN(started_at) ASC NULLS LAST, 1 LIMIT 1)),
+before AS ({BACKLOG_LOAD_SQL}),
+after AS ({_WITHOUT_FIRST_FILE})
+SELECT *, 'removed' AS change FROM (SELECT * FROM before EXCEPT ALL SELECT * FROM after)
+UNION ALL SELECT *, 'added' FROM (SELECT * FROM after EXCEPT ALL SELECT * FROM before)"""
+
+_ERROR_AFTER = f"SELECT {_EIGHT} FROM landed_f WHERE NOT is_valid UNION ALL SELECT {_EIGHT} FROM ({_ERROR_ADDED})"
+_OTHERS_OK = " AND ".join(f"ok_{c}" for c, t in SPEC if t not in ("string", "date"))
+
+QUARANTINE_REPROCESS_SQL = _with(
+    f"""SELECT {_EIGHT},
+  CASE WHEN NOT ({_OTHERS_OK} AND coalesce(regexp_full_match(t_transaction_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                 AND try_strptime(t_transaction_date, '%Y-%m-%d %H:%M:%S') IS NOT NULL, false)) THEN 'rejected'
+       WHEN c_transaction_id IN (SELECT transaction_id FROM silver_after) THEN 'id_known' ELSE 'loaded' END AS outcome
+FROM ({_flagged(f'({_ERROR_AFTER})')})"""
+)
+
+INACTIVE_CUSTOMER_ERASURE_SQL = _with(
+    f""", gone AS (SELECT customer_id, COUNT(*) AS fact_rows FROM facts_after GROUP BY 1
+         HAVING bool_and(coalesce(transaction_date < DATE '2023-01-01', false))),
+bronze_rows AS (SELECT c_customer_id AS customer_id, COUNT(*) AS n FROM ({_flagged('bronze_after')}) GROUP BY 1),
+error_rows AS (SELECT c_customer_id AS customer_id, COUNT(*) AS n FROM ({_flagged(f'({_ERROR_AFTER})')}) GROUP BY 1)
+SELECT customer_id, b.n AS bronze_rows, (SELECT COUNT(*) FROM silver_after s WHERE s.customer_id = gone.customer_id) AS silver_rows,
+       coalesce(e.n, 0) AS error_rows, fact_rows
+FROM gone LEFT JOIN bronze_rows b USING (customer_id) LEFT JOIN error_rows e USING (customer_id)"""
+)
+
+_REPAIRED_DATE = """CASE WHEN regexp_full_match(t_transaction_date, '[0-9]{4}/[0-9]{2}/[0-9]{2}')
+  THEN try_strptime(t_transaction_date, '%Y/%m/%d')::DATE ELSE c_transaction_date END AS transaction_date"""
+_REPAIRED_FACTS = ", ".join(_REPAIRED_DATE if c == "transaction_date" else f"c_{c} AS {c}" for c in FACT_COLS)
+
+UNDATED_SALES_REPAIR_SQL = _with(
+    f"""SELECT {_REPAIRED_FACTS} FROM landed_f WHERE is_valid
+UNION ALL SELECT {_REPAIRED_FACTS} FROM added_f WHERE is_valid AND c_transaction_id NOT IN (SELECT transaction_id FROM silver_before)"""
+)

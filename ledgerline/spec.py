@@ -33,9 +33,14 @@ TRANSACTION_COLUMNS = (
 
 @dataclass(frozen=True)
 class ColumnSpec:
-    """Ordered mapping of column name to type tag."""
+    """Ordered mapping of column name to type tag.
+
+    ``more_dates`` widens the date check: pairs of a shape (a regular expression for the
+    stripped text) and the pattern to read it with, beside those every spec accepts.
+    """
 
     columns: tuple[tuple[str, str], ...]
+    more_dates: tuple[tuple[str, str], ...] = ()
 
     @property
     def names(self) -> list[str]:
