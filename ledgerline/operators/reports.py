@@ -198,13 +198,13 @@ def products_bought_together(bought: DataFrame, share: Decimal = Decimal("0.01")
     """Pairs of products that at least ``share`` of all customers bought both of, with their lift.
 
     ``bought`` is a stored table of distinct (customer_id, product_id). A pair can't have more
-    buyers than either product, so only products with enough buyers are paired: on average
-    a customer buys few products, hence few can reach the share, whatever the number of products.
+    buyers than either product, so only products with enough buyers are paired. There are at most
+    as many of them as products in a mean customer's basket, divided by the share; so few are broadcast.
     """
     everyone = bought.select("customer_id").distinct().count()
     enough = F.lit(ceil(share * everyone))
     buyers = bought.groupBy("product_id").agg(F.count("*").alias("customers")).where(F.col("customers") >= enough)
-    common = bought.join(buyers, "product_id")
+    common = bought.join(F.broadcast(buyers), "product_id")
     a, b = (common.select("customer_id", F.col("product_id").alias(f"product_{x}"), F.col("customers").alias(f"customers_{x}")) for x in "ab")
     pairs = a.join(b, "customer_id").where("product_a < product_b").groupBy("product_a", "product_b", "customers_a", "customers_b")
     both = pairs.agg(F.count("*").alias("customers_both")).where(F.col("customers_both") >= enough)
