@@ -43,6 +43,17 @@ def test_replay_changes_nothing(spark, wh):
     assert {t: wh.fingerprint(t) for t in runs.TABLES} == prints
 
 
+def test_a_small_run_takes_few_jobs(spark, wh):
+    runs.refresh(wh, batch(spark, [row("1"), row("2", price="abc")]))
+    feed = batch(spark, [row("3"), row("4", price="abc")])
+    spark.sparkContext.setJobGroup("small run", "a run of two rows")
+    try:
+        runs.refresh(wh, feed)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 9 <= len(spark.sparkContext.statusTracker().getJobIdsForGroup("small run")) <= 35
+
+
 def test_overlap_keeps_first_write(spark, wh):
     runs.refresh(wh, batch(spark, [row("1"), row("2"), row("3", price="3.00")]))
     runs.refresh(wh, batch(spark, [row("3", price="99.00"), row("4"), row("5")]))
