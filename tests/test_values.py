@@ -1,6 +1,7 @@
 """Checks and cleaners on single values, including the odd ones."""
 
 import datetime as dt
+import time
 from decimal import Decimal
 
 import pytest
@@ -86,6 +87,19 @@ def test_null_tokens_exact_and_idempotent(spark):
     assert [r["v"] for r in tokens.normalize_nulls(once).collect()] == got
 
 
+def test_unreadable_integers_take_no_longer(spark):
+    def seconds(text):
+        rows = spark.range(2_000_000).select(F.concat(F.lit(text), F.col("id") % 1000).alias("v"))
+        tries = []
+        for _ in range(3):
+            start = time.perf_counter()
+            assert rows.select(cleaning.clean_integer_text(F.col("v")).alias("i")).agg(F.count("i")).first()[0] == (2_000_000 if text == "1" else 0)
+            tries.append(time.perf_counter() - start)
+        return min(tries)
+
+    assert seconds("1-") < 4 * seconds("1")
+
+
 def test_digits_only(spark):
     df = spark.createDataFrame([("T-1.0",), ("１２3",), ("abc",), (None,)], "v string")
     assert [r[0] for r in df.select(text.digits_only(F.col("v"))).collect()] == ["10", "3", "", None]
