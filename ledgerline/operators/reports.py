@@ -27,10 +27,12 @@ def _year_month(date_col: str = "transaction_date") -> list[Column]:
 def exact_mean_2dp(price: Column) -> Column:
     """Mean of a decimal(18,6) column rounded to 2 places, halves away from zero.
 
-    The sum is widened first so the division keeps 16 fraction digits; a
-    second rounding can then only matter for groups of more than 2e10 rows.
+    The division keeps 16 fraction digits; a second rounding can then only matter
+    for groups of more than 2e10 rows. The sum is the one that reports show beside
+    the mean, so it is kept and shuffled once.
     """
-    return F.round(F.avg(price.cast("decimal(28,12)")), 2).cast(MEAN_PRICE)
+    rows = F.nullif(F.count(price), F.lit(0)).cast("decimal(11,0)")
+    return F.round(F.sum(price).cast(MONEY_SUM) / rows, 2).cast(MEAN_PRICE)
 
 
 def customer_product_quantities(facts: DataFrame) -> DataFrame:
@@ -40,35 +42,28 @@ def customer_product_quantities(facts: DataFrame) -> DataFrame:
     )
 
 
-def favourite_products(quantities: DataFrame) -> DataFrame:
-    """Per customer: the product with the largest total quantity, smallest id on ties."""
-    best = F.max(F.struct(F.col("total_quantity"), (-F.col("product_id").cast("bigint")).alias("neg_pid")))
-    return (
-        quantities.groupBy("customer_id")
-        .agg(best.alias("__best"))
-        .select(
-            "customer_id",
-            (-F.col("__best.neg_pid")).cast("int").alias("favorite_product_id"),
-            F.col("__best.total_quantity").alias("favorite_product_quantity"),
-        )
-    )
-
-
 def customer_insights(facts: DataFrame) -> DataFrame:
-    """Lifetime spend (sum of price), items, distinct transactions and favourite product per customer."""
-    totals = facts.groupBy("customer_id").agg(
-        F.sum("price").cast(MONEY_SUM).alias("total_spent"),
-        F.sum("quantity").alias("total_items"),
-        F.count_distinct("transaction_id").alias("total_transactions"),
+    """Lifetime spend (sum of price), items, distinct transactions and favourite product per customer.
+
+    Sums are taken per product first, where few rows are left, and the transactions counted
+    from their ids alone, so that shuffled rows stay narrow. One aggregate brings both together.
+    """
+    best = F.struct(F.sum("quantity").alias("quantity"), (-F.col("product_id").cast("bigint")).alias("neg_pid"))
+    products = facts.groupBy("customer_id", "product_id").agg(F.sum("price").alias("spent"), F.sum("quantity").alias("items"), best.alias("best"))
+    transactions = facts.select("customer_id", "transaction_id").distinct()
+    totals = products.unionByName(transactions, allowMissingColumns=True).groupBy("customer_id").agg(
+        F.sum("spent").cast(MONEY_SUM).alias("total_spent"),
+        F.sum("items").alias("total_items"),
+        F.count("transaction_id").alias("total_transactions"),
+        F.max("best").alias("best"),
     )
-    favourite = favourite_products(customer_product_quantities(facts))
-    return totals.join(favourite, on="customer_id", how="left").select(
+    return totals.select(
         "customer_id",
         "total_spent",
         "total_items",
         "total_transactions",
-        "favorite_product_id",
-        "favorite_product_quantity",
+        (-F.col("best.neg_pid")).cast("int").alias("favorite_product_id"),
+        F.col("best.quantity").alias("favorite_product_quantity"),
     )
 
 

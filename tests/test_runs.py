@@ -198,3 +198,10 @@ def test_large_doubles_keep_their_digits(spark):
     rows = spark.createDataFrame([(12345678.0, 12345678.5), (2.5, 0.0001), (float("nan"), 1e9)], "n double, x double")
     cleaned = clean_by_spec(rows, ColumnSpec((("n", "integer"), ("x", "decimal")))).collect()
     assert [(r["n"], float(r["x"])) for r in cleaned] == [(12345678, 12345678.5), (None, 0.0001), (None, 1e9)]
+
+
+def test_insights_shuffle_no_customer_rows_for_a_join(spark, wh):
+    runs.refresh(wh, batch(spark, [row("1", qty="2"), row("T1", qty="3", pid="7"), row("2", qty="1", pid="7"), row("3", qty="2")]))
+    insights = reports.customer_insights(wh.read("facts"))
+    assert [tuple(r) for r in insights.collect()] == [(501, 40, 8, 3, 7, 4)]
+    assert "Join" not in insights._jdf.queryExecution().executedPlan().toString()
