@@ -66,8 +66,15 @@ def date_value_checks(counts: DataFrame) -> DataFrame:
 
 
 def duplicate_rows(df: DataFrame) -> DataFrame:
-    """Distinct full rows occurring at least twice, with their number of ``copies``."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    """Distinct full rows occurring at least twice, with their number of ``copies``.
+
+    Equal rows have equal hashes, so whole rows are only grouped where a hash repeats.
+    Grouping all of them would hold nearly every row of a file split in one task's memory.
+    """
+    row_hash = F.xxhash64(*df.columns)
+    repeated = df.groupBy(row_hash.alias("__hash")).agg(F.count(F.lit(1)).alias("__rows")).where("__rows >= 2")
+    candidates = df.join(repeated.select("__hash"), row_hash == F.col("__hash"), "left_semi")
+    return candidates.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
 
 def id_collisions(rows: DataFrame, clean_col: str, raw_col: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from ledgerline.operators import reports
+from ledgerline.operators import profiling, reports
 from ledgerline.operators.routing import clean_by_spec
 from ledgerline.plans import layers, runs
 from ledgerline.sources.drift import SchemaDriftError
@@ -205,3 +205,11 @@ def test_insights_shuffle_no_customer_rows_for_a_join(spark, wh):
     insights = reports.customer_insights(wh.read("facts"))
     assert [tuple(r) for r in insights.collect()] == [(501, 40, 8, 3, 7, 4)]
     assert "Join" not in insights._jdf.queryExecution().executedPlan().toString()
+
+
+def test_duplicate_rows_group_whole_rows_only_where_they_may_repeat(spark):
+    # the third and fourth row differ, but NULLs leave their hashes equal
+    rows = [("a", "b"), ("a", "b"), ("c", None), (None, "c"), (None, None), (None, None), ("d", "e")]
+    found = profiling.duplicate_rows(spark.createDataFrame(rows, "x string, y string"))
+    assert sorted((tuple(r) for r in found.collect()), key=repr) == [("a", "b", 2), (None, None, 2)]
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
