@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import plain_decimal
-from ledgerline.operators import reports
+from ledgerline.operators import incremental, reports
 from ledgerline.plans import backlog, key_index, runs
 from ledgerline.sources.drift import SchemaDriftError
 from ledgerline.sources.warehouse import Warehouse
@@ -117,3 +117,11 @@ def test_names_of_a_product_over_time(spark):
     found = reports.product_name_periods(silver.withColumn("transaction_date", F.col("day").cast("date")))
     periods = sorted((str(r["valid_from"])[-1], r["product_name"], str(r["valid_to"])[-1]) for r in found.collect())
     assert periods == [("1", "Cup", "4"), ("5", "Tea cup", "6"), ("7", "Cup", "e")]  # the last has no end: None
+
+
+def test_first_file_and_stored_keys_are_settled_in_one_join(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", 1), ("a", 2), ("b", 2), ("c", 1), (None, 3)], "id string, source bigint")
+    stored = spark.createDataFrame([("c",), ("d",)], "id string")
+    new = incremental.from_one_source(rows, F.struct("id"), "source", stored=stored)
+    assert sorted((tuple(r) for r in new.collect()), key=repr) == [("a", 1), ("a", 1), ("b", 2), (None, 3)]
+    assert new._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
