@@ -54,6 +54,25 @@ def test_a_small_run_takes_few_jobs(spark, wh):
     assert 9 <= len(spark.sparkContext.statusTracker().getJobIdsForGroup("small run")) <= 35
 
 
+def test_new_rows_meet_only_what_they_may_repeat(spark, wh):
+    runs.refresh(wh, batch(spark, [row("1"), row("2", price="abc")]))
+    state = runs.log_state(wh)
+    for name in ("error", "facts"):
+        assert runs.may_repeat(wh, name, state.starred_upto, state.previous_finished).count() == 0
+        assert runs.may_repeat(wh, name, state.starred_upto, False).count() == 1
+    facts = layers.facts_increment(wh.read("silver"), runs.may_repeat(wh, "facts", state.starred_upto, True))
+    assert "hashpartitioning" not in facts._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_load_after_an_unfinished_rebuild_doubles_no_fact(spark, wh):
+    runs.refresh(wh, batch(spark, [row("1"), row("2")]))
+    run_id = runs.next_run_id(wh)
+    runs.log_stage(wh, run_id, "full rebuild", "started", None)
+    wh.replace("silver", wh.read("silver"), run_id)  # and then it stopped
+    runs.refresh(wh, batch(spark, [row("3")]))
+    assert sorted(r["transaction_id"] for r in wh.read("facts").collect()) == [1, 2, 3]
+
+
 def test_overlap_keeps_first_write(spark, wh):
     runs.refresh(wh, batch(spark, [row("1"), row("2"), row("3", price="3.00")]))
     runs.refresh(wh, batch(spark, [row("3", price="99.00"), row("4"), row("5")]))
