@@ -38,6 +38,8 @@ from pyspark.sql.types import StructType
 from ledgerline.sources.drift import SchemaDriftError, schema_changes
 
 LOAD_RUN = "load_run"
+# Tables are mostly text, which this makes about a third smaller than Spark's default does.
+COMPRESSION = "zstd"
 
 TABLE_FOLDERS = {
     "bronze": "bronze/customer_transactions",
@@ -140,7 +142,7 @@ class Warehouse:
         obs = Observation(f"append_{uuid.uuid4().hex}")
         out = batch.select(*columns, tag.cast("bigint").alias(LOAD_RUN))
         out.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").partitionBy(*partition_by).parquet(
-            self._current(name) or self._next(name)
+            self._current(name) or self._next(name), compression=COMPRESSION
         )
         return int(obs.get["rows"])
 
@@ -153,7 +155,7 @@ class Warehouse:
         obs = Observation(f"replace_{uuid.uuid4().hex}")
         if run_id is not None:
             table = table.withColumn(LOAD_RUN, F.lit(run_id).cast("bigint"))
-        table.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(self._next(name))
+        table.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(self._next(name), compression=COMPRESSION)
         return int(obs.get["rows"])
 
     def fingerprint(self, name: str) -> tuple[int, int]:

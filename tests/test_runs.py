@@ -54,6 +54,12 @@ def test_a_small_run_takes_few_jobs(spark, wh):
     assert 9 <= len(spark.sparkContext.statusTracker().getJobIdsForGroup("small run")) <= 35
 
 
+def test_tables_are_stored_well_compressed(spark, wh):
+    runs.refresh(wh, batch(spark, [row("1"), row("2", price="abc")]))
+    for name in runs.TABLES:
+        assert all(path.endswith(".zstd.parquet") for path in wh.read(name).inputFiles())
+
+
 def test_new_rows_meet_only_what_they_may_repeat(spark, wh):
     runs.refresh(wh, batch(spark, [row("1"), row("2", price="abc")]))
     state = runs.log_state(wh)
