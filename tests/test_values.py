@@ -118,3 +118,10 @@ def test_route_rows_partitions_input(spark):
     valid = routing.valid_cleaned(df, TRANSACTION_SPEC).collect()
     assert len(valid) == 1 and valid[0]["transaction_id"] == 1 and valid[0]["product_id"] == 100
     assert routing.invalid_raw(df, TRANSACTION_SPEC).count() == 3
+
+
+def test_days_are_cast_and_not_parsed_by_pattern(spark):
+    texts = ["2024-02-29", "29-02-2024", "29/02/2024", "2023-02-29", "31-04-2024", "00/01/2024", "0000-01-01", "2024/02/29", "", None]
+    days = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", cleaning.clean_date_text(F.col("t")).cast("string").alias("day"))
+    assert "gettimestamp" not in days._jdf.queryExecution().optimizedPlan().toString()
+    assert [r["day"] for r in days.orderBy("i").collect()] == ["2024-02-29"] * 3 + [None] * 3 + ["0000-01-01"] + [None] * 3
