@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators.incremental import row_identity
+from ledgerline.operators import incremental
 from ledgerline.plans import layers, loads, runs
 from ledgerline.plans.backlog import with_files
+from ledgerline.plans.catch_up import numbered
 from ledgerline.sources.inputs import read_input
 from ledgerline.sources.warehouse import LOAD_RUN, Warehouse
 
@@ -22,7 +23,7 @@ BUCKETS = 64
 
 
 def _identity() -> Column:
-    return row_identity("transaction_id", layers.BRONZE_COLUMNS)
+    return incremental.row_identity("transaction_id", layers.BRONZE_COLUMNS)
 
 
 def _bucket(identity: Column) -> Column:
@@ -48,19 +49,30 @@ def update_index(wh: Warehouse, after_run: int) -> None:
 
 
 def load_bronze_indexed(wh: Warehouse, feed: DataFrame, label: str) -> int:
-    """Append the feed's new rows to bronze by the index, which then takes on their keys; returns their number.
+    """Append the feed's new rows to bronze by the index, which then takes on their keys; returns their number."""
+    return load_files_indexed(wh, feed.withColumn("src_file", F.lit(label)), [label])
+
+
+def load_files_indexed(wh: Warehouse, feed: DataFrame, order: list[str]) -> int:
+    """Do the same for several files at once: a key belongs to the first in ``order`` that has it, as if each were loaded alone.
 
     If the last load stopped before its keys were indexed, this is made up for first.
     """
+    if not order:
+        return 0
     ran = wh.read("runs").agg(F.max("run_id"), F.max(F.when(F.col("stage") == "bronze", F.col("run_id")))).first()
     if ran[0] != ran[1]:
         update_index(wh, -1 if ran[1] is None else ran[1])
-    result = runs.RunResult(ran[0] + 1)
-    runs.log_stage(wh, result.run_id, label, "started", None)
-    result.new_rows = wh.append("bronze", not_indexed(wh, layers.normalized_batch(feed), _identity()), result.run_id)
-    update_index(wh, result.run_id - 1)
-    runs.log_stage(wh, result.run_id, label, "bronze", None)
-    return result.new_rows
+    first = ran[0] + 1
+    log = lambda stage: runs.log_runs(wh, [(first + i, None, f, stage, None) for i, f in enumerate(order)])
+    log("started")
+    rows = layers.normalized_batch(numbered(feed, order, LOAD_RUN, first), [LOAD_RUN])
+    if len(order) > 1:
+        rows = incremental.from_one_source(rows, _identity(), LOAD_RUN)
+    new_rows = wh.append("bronze", not_indexed(wh, rows, _identity()), None)
+    update_index(wh, first - 1)
+    log("bronze")
+    return new_rows
 
 
 def start_index(wh: Warehouse, landed: DataFrame) -> None:
@@ -71,11 +83,12 @@ def start_index(wh: Warehouse, landed: DataFrame) -> None:
 
 
 def stored_key_index(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every raw transaction id in bronze, the file that brought it and its rows, after loading the feed file by file."""
+    """Every raw transaction id in bronze, the file that brought it and its rows, after loading the waiting files, and then the last one."""
     wh = loads.new_warehouse(spark, "key-index")
     start_index(wh, read_input(spark, input_dir, "txn_landed"))
-    feed = loads.partitioned_by_file(read_input(spark, input_dir, "txn_feed"))
-    for src_file in loads.arrival_order(feed, read_input(spark, input_dir, "load_runs")):
-        load_bronze_indexed(wh, feed.where(F.col("src_file") == src_file), src_file)
+    feed = read_input(spark, input_dir, "txn_feed")
+    order = loads.arrival_order(feed, read_input(spark, input_dir, "load_runs"))
+    for files in (order[:-1], order[-1:]):
+        load_files_indexed(wh, feed, files)
     key = F.col("identity.key")
     return with_files(wh, INDEX).where(key.isNotNull()).select(key.alias("transaction_id"), "src_file", "bronze_rows")

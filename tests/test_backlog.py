@@ -90,6 +90,16 @@ def test_index_finds_new_rows_and_reads_few_folders(spark, new_warehouse):
     assert "PartitionFilters: [isnotnull(bucket" in plan
 
 
+def test_files_indexed_at_once_bring_the_rows_of_single_loads(spark, new_warehouse):
+    feed, at_once, by_file = batch(spark, FEED), new_warehouse(), new_warehouse()
+    for wh in (at_once, by_file):
+        key_index.start_index(wh, batch(spark, [row("5")]))
+    new = key_index.load_files_indexed(at_once, feed, ORDER)
+    assert new == sum(key_index.load_bronze_indexed(by_file, feed.where(F.col("src_file") == f), f) for f in ORDER)
+    for name in ("bronze", key_index.INDEX):
+        assert sorted(map(str, at_once.read_stored(name).collect())) == sorted(map(str, by_file.read_stored(name).collect())), name
+
+
 def test_only_touched_customers_are_computed_again(spark, new_warehouse):
     wh = new_warehouse()
     runs.refresh(wh, batch(spark, [row("1"), row("2", cust="502", price="5.00")]))
