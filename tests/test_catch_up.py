@@ -54,3 +54,8 @@ def test_tables_and_counts_equal_those_of_single_runs(replayed):
     for name in ("bronze", *runs.ADDED_TO):
         assert _rows(at_once.read_stored(name).groupBy("load_run").count()) == _rows(one_by_one.read_stored(name).groupBy("load_run").count()), name
     assert _rows(loads.growth_by_run(at_once)) == _rows(loads.growth_by_run(one_by_one))
+
+
+def test_quarantine_ages_count_the_same_runs(replayed):
+    one_by_one, at_once, _ = replayed
+    assert _rows(loads.quarantine_ages(at_once)) == _rows(loads.quarantine_ages(one_by_one))
