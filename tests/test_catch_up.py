@@ -59,3 +59,9 @@ def test_tables_and_counts_equal_those_of_single_runs(replayed):
 def test_quarantine_ages_count_the_same_runs(replayed):
     one_by_one, at_once, _ = replayed
     assert _rows(loads.quarantine_ages(at_once)) == _rows(loads.quarantine_ages(one_by_one))
+
+
+def test_the_next_run_that_gets_further_takes_on_what_a_stopped_one_left():
+    stages = ["bronze", "reports", "silver", "star", "bronze"]
+    assert catch_up.takers(stages, 5, runs.ROUTED, 3) == {4: 6, 5: 6, 6: 6, 7: 7, 8: 8}
+    assert catch_up.takers(stages, 5, runs.STARRED, 6) == {7: 8, 8: 8}
