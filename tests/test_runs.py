@@ -12,6 +12,7 @@ from ledgerline.plans import layers, runs
 from ledgerline.sources.drift import SchemaDriftError
 from ledgerline.sources.warehouse import Warehouse
 from ledgerline.spec import TRANSACTION_COLUMNS, ColumnSpec
+from ledgerline.streaming import feeds
 
 SCHEMA = ", ".join(f"{c} string" for c in (*TRANSACTION_COLUMNS, "src_file"))
 
@@ -54,6 +55,34 @@ def test_a_small_run_takes_few_jobs(spark, wh):
     assert 9 <= len(spark.sparkContext.statusTracker().getJobIdsForGroup("small run")) <= 35
 
 
+def test_a_streamed_file_takes_few_jobs(spark, wh):
+    handle = feeds.bronze_handler(wh)
+    handle(batch(spark, [row("1"), row("2")]), 0)
+    second = batch(spark, [row("2", f="f2"), row("3", f="f2")])
+    spark.sparkContext.setJobGroup("streamed file", "a file of two rows")
+    try:
+        handle(second, 1)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 1 <= len(spark.sparkContext.statusTracker().getJobIdsForGroup("streamed file")) <= 6
+    last = wh.read("runs").where("run_id = 2 AND stage = 'bronze' AND logged_at IS NOT NULL").first()
+    assert (last["label"], last["incoming_rows"], last["stored_rows"], last["new_rows"]) == ("f2", 2, 2, 1)
+
+
+def test_a_stream_goes_on_after_a_failed_file(spark, wh, monkeypatch):
+    handle = feeds.refresh_handler(wh)
+    handle(batch(spark, [row("1")]), 0)
+    second = batch(spark, [row("2", f="f2")])
+    with monkeypatch.context() as broken:
+        broken.setattr(layers, "fact_rows", lambda silver: _failing(silver.select(*layers.FACT_COLUMNS)))
+        with pytest.raises(Exception, match="made-up failure"):
+            handle(second, 1)
+    handle(second, 1)
+    handle(batch(spark, [row("3", f="f3")]), 2)
+    assert sorted(r["transaction_id"] for r in wh.read("facts").collect()) == [1, 2, 3]
+    assert runs.log_state(wh).next_run == 5
+
+
 def test_tables_are_stored_well_compressed(spark, wh):
     runs.refresh(wh, batch(spark, [row("1"), row("2", price="abc")]))
     for name in runs.TABLES:
